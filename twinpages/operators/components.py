@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinpages.operators.joins import shuffle_join
 from twinpages.session import checkpoint_root
 
 MAX_ROUNDS = 64
@@ -32,13 +33,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.where(F.col("v") > F.col("u")).join(mins, "u")
+    linked = shuffle_join(both.where(F.col("v") > F.col("u")), mins, "u")
     return _normalize(linked.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     mins = edges.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    relinked = edges.join(mins, F.col("hi") == F.col("u")).select(
+    relinked = shuffle_join(edges, mins, F.col("hi") == F.col("u")).select(
         F.col("lo").alias("u"), F.col("m").alias("v")
     )
     return _normalize(relinked.unionByName(mins.select("u", F.col("m").alias("v"))))

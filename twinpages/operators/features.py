@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.hashing import DEFAULT_NUM_FEATURES, hash_tokens
 from twinpages.functions.text import MIN_TOKEN_LENGTH, NON_WORD_PATTERN, regex_tokens
+from twinpages.operators.joins import shuffle_join
 from twinpages.session import checkpoint_root
 
 
@@ -108,11 +109,11 @@ def vocabulary_encode(
     docs = docs.withColumn("__doc", F.monotonically_increasing_id()).checkpoint()
     exploded = docs.select("__doc", F.explode(F.array_distinct(F.col(tokens_col))).alias("token"))
     encoded = (
-        exploded.join(vocab, "token")
+        shuffle_join(exploded, vocab, "token")
         .groupBy("__doc")
         .agg(F.array_sort(F.collect_list("token_id")).alias("token_ids"))
     )
-    out = docs.join(encoded, "__doc", "left").withColumn(
+    out = shuffle_join(docs, encoded, "__doc", "left").withColumn(
         "token_ids", F.coalesce(F.col("token_ids"), F.array().cast("array<bigint>"))
     )
     return restore_repeats(out.select(*id_cols, "token_ids", "__copies"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance
 from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, band_keys, minhash_signature
+from twinpages.operators.joins import shuffle_join
 from twinpages.operators.set_groups import across_set_pairs, collapse_sets, within_set_pairs
 
 DEFAULT_THRESHOLD = 0.3
@@ -30,30 +31,45 @@ def with_signature(
     return featurized.withColumn(out_col, minhash_signature(F.col(features_col), coefficients))
 
 
+# Slack on the size bound, so that rounding can never prune a pair.
+SIZE_BOUND_SLACK = 1e-9
+
+
 def band_buckets(
     signed: DataFrame,
     key_col: str,
     bands: int,
     rows_per_band: int,
     signature_col: str = "signature",
+    size_col: str | None = None,
 ) -> DataFrame:
-    """``key, band, bucket``: one row per band of every non-null signature."""
+    """``key, band, bucket[, size]``: one row per band of every non-null signature."""
+    extra = [F.size(size_col).alias("__size")] if size_col else []
     return signed.where(F.col(signature_col).isNotNull()).select(
         key_col,
+        *extra,
         F.posexplode(band_keys(F.col(signature_col), bands, rows_per_band)).alias("band", "bucket"),
     )
 
 
-def colliding_pairs(buckets: DataFrame, key_col: str) -> DataFrame:
-    """Distinct ``(key_a, key_b)``, ``key_a < key_b``, sharing a bucket in some band."""
-    a = buckets.select(F.col(key_col).alias("key_a"), "band", "bucket")
-    b = buckets.select(F.col(key_col).alias("key_b"), "band", "bucket")
-    return (
-        a.join(b, ["band", "bucket"])
-        .where(F.col("key_a") < F.col("key_b"))
-        .select("key_a", "key_b")
-        .distinct()
-    )
+def colliding_pairs(buckets: DataFrame, key_col: str, min_similarity: float | None = None) -> DataFrame:
+    """Distinct ``(key_a, key_b)``, ``key_a < key_b``, sharing a bucket in some band.
+
+    With ``min_similarity`` (and a ``__size`` column), pairs whose set sizes
+    alone rule out that similarity (``min / max < s``) are dropped inside the
+    join, before any set is fetched: Jaccard similarity never exceeds the
+    ratio of the smaller to the larger set.
+    """
+    sized = min_similarity is not None and "__size" in buckets.columns
+    extra_a = [F.col("__size").alias("__na")] if sized else []
+    extra_b = [F.col("__size").alias("__nb")] if sized else []
+    a = buckets.select(F.col(key_col).alias("key_a"), "band", "bucket", *extra_a)
+    b = buckets.select(F.col(key_col).alias("key_b"), "band", "bucket", *extra_b)
+    cond = F.col("key_a") < F.col("key_b")
+    if sized:
+        bound = max(min_similarity - SIZE_BOUND_SLACK, 0.0)
+        cond = cond & (F.least("__na", "__nb") >= F.lit(bound) * F.greatest("__na", "__nb"))
+    return shuffle_join(a, b, ["band", "bucket"]).where(cond).select("key_a", "key_b").distinct()
 
 
 def verify_pairs(
@@ -68,8 +84,7 @@ def verify_pairs(
     a = sets.select(F.col(key_col).alias("key_a"), F.col(set_col).alias("__set_a"))
     b = sets.select(F.col(key_col).alias("key_b"), F.col(set_col).alias("__set_b"))
     scored = (
-        candidates.join(a, "key_a")
-        .join(b, "key_b")
+        shuffle_join(shuffle_join(candidates, a, "key_a"), b, "key_b")
         .withColumn("jaccardDist", jaccard_distance(F.col("__set_a"), F.col("__set_b")))
     )
     keep = (
@@ -94,8 +109,8 @@ def lsh_set_pairs(
         raise ValueError("the number of hash functions must be a multiple of rows_per_band")
     bands = len(coefficients) // rows_per_band
     signed = with_signature(sets.where(F.size(set_col) > 0), coefficients, set_col)
-    buckets = band_buckets(signed, "set_key", bands, rows_per_band)
-    candidates = colliding_pairs(buckets, "set_key")
+    buckets = band_buckets(signed, "set_key", bands, rows_per_band, size_col=set_col)
+    candidates = colliding_pairs(buckets, "set_key", 1.0 - threshold)
     return verify_pairs(candidates, sets, "set_key", set_col, threshold, inclusive)
 
 
@@ -173,7 +188,7 @@ def candidate_pairs(signed: DataFrame, n_positions: int = len(DEFAULT_COEFFICIEN
     a = buckets.select(F.col("set_key").alias("key_a"), "band", "bucket")
     b = buckets.select(F.col("set_key").alias("key_b"), "band", "bucket")
     agreeing = (
-        a.join(b, ["band", "bucket"])
+        shuffle_join(a, b, ["band", "bucket"])
         .where(F.col("key_a") < F.col("key_b"))
         .groupBy("key_a", "key_b")
         .agg(F.count(F.lit(1)).cast("int").alias("tables_matched"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance, jaccard_similarity
 from twinpages.functions.text import whitespace_words
+from twinpages.operators.joins import shuffle_join
 
 SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 DEFAULT_TOP_K = 100
@@ -69,7 +70,7 @@ def jaccard_scores(reports: DataFrame, featurized: DataFrame) -> DataFrame:
     base = reports.where(F.col("page_b").isNotNull()).select("report_id", "page_a", "page_b")
     a = _rows_of(featurized, "a", "page_a", ["features"])
     b = _rows_of(featurized, "b", "page_b", ["features"])
-    joined = base.join(a, "page_a").join(b, "page_b")
+    joined = shuffle_join(shuffle_join(base, a, "page_a"), b, "page_b")
     return joined.select(
         "report_id",
         "page_a",
@@ -101,8 +102,10 @@ def pair_overlap(reports: DataFrame, articles: DataFrame) -> DataFrame:
     """Whitespace-word overlap of each report and matched pair of article rows."""
     words = articles.select("page_id", whitespace_words(F.col("text")).alias("words"))
     base = reports.where(F.col("page_b").isNotNull()).select("report_id", "page_a", "page_b")
-    joined = base.join(_rows_of(words, "a", "page_a", ["words"]), "page_a").join(
-        _rows_of(words, "b", "page_b", ["words"]), "page_b"
+    joined = shuffle_join(
+        shuffle_join(base, _rows_of(words, "a", "page_a", ["words"]), "page_a"),
+        _rows_of(words, "b", "page_b", ["words"]),
+        "page_b",
     )
     return joined.select(
         "report_id", "page_a", "page_b", *word_overlap_columns(F.col("words_a"), F.col("words_b"))
@@ -208,8 +211,7 @@ def report_verification(
     b = rows.select(F.col("page_id").alias("page_id_b"), F.col("features").alias("fb"))
     keys = canonical.select("page_id_a", "page_id_b")
     dist = (
-        keys.join(a, "page_id_a")
-        .join(b, "page_id_b")
+        shuffle_join(shuffle_join(keys, a, "page_id_a"), b, "page_id_b")
         .groupBy("page_id_a", "page_id_b")
         .agg(F.min(jaccard_distance(F.col("fa"), F.col("fb"))).alias("jaccardDist"))
     )

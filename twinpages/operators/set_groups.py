@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinpages.operators.joins import shuffle_join
+
 # Members of one group handled by a single task when its pairs are expanded.
 SALT_SLICE_ROWS = 20_000
-# Largest number of oversized groups whose slice counts are broadcast.
-MAX_BROADCAST_GROUPS = 2_000_000
 
 
 def content_key(values: Column, *scope: Column) -> Column:
@@ -45,19 +45,6 @@ def collapse_sets(
     return keyed.drop(set_col), sets
 
 
-def _slice_counts(sets: DataFrame) -> DataFrame | None:
-    """Slices per oversized group, or None when no group needs splitting."""
-    hot = sets.where(F.col("n_members") > SALT_SLICE_ROWS).select(
-        "set_key", F.ceil(F.col("n_members") / SALT_SLICE_ROWS).cast("int").alias("__slices")
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return None
-    if n_hot <= MAX_BROADCAST_GROUPS:
-        return F.broadcast(hot)
-    return hot
-
-
 def within_set_pairs(
     keyed: DataFrame,
     sets: DataFrame,
@@ -66,25 +53,23 @@ def within_set_pairs(
 ) -> DataFrame:
     """All member pairs inside each group, ``id_a < id_b``, split by salt for big groups.
 
-    The left side of a big group is spread over ``k`` slices by a hash of the
-    member; the right side is copied to each slice, so a slice task pairs
-    ``1/k`` of the group with all of it.
+    A group of ``n`` members gets ``k = ceil(n / SALT_SLICE_ROWS)`` slices. The
+    left side is spread over the slices by a hash of the member; the right
+    side is copied to each slice, so a slice task pairs ``1/k`` of the group
+    with all of it. Slice counts come from ``sets`` by a plain join, which
+    adaptive execution splits when one group is very large.
     """
     cols = [id_col, *carry]
-    slices = _slice_counts(sets)
-    m = keyed.select("set_key", *cols)
-    if slices is None:
-        m = m.withColumn("__slices", F.lit(1))
-    else:
-        m = m.join(slices, "set_key", "left").withColumn(
-            "__slices", F.coalesce(F.col("__slices"), F.lit(1))
-        )
+    slices = sets.where(F.col("n_members") > 1).select(
+        "set_key", F.ceil(F.col("n_members") / SALT_SLICE_ROWS).cast("int").alias("__slices")
+    )
+    m = shuffle_join(keyed.select("set_key", *cols), slices, "set_key")
     left = m.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__slices")))
     right = m.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
     a = left.select("set_key", "__salt", *[F.col(c).alias(f"{c}_a") for c in cols])
     b = right.select("set_key", "__salt", *[F.col(c).alias(f"{c}_b") for c in cols])
     return (
-        a.join(b, ["set_key", "__salt"])
+        shuffle_join(a, b, ["set_key", "__salt"])
         .where(F.col(f"{id_col}_a") < F.col(f"{id_col}_b"))
         .drop("set_key", "__salt")
     )
@@ -105,7 +90,7 @@ def across_set_pairs(
     cols = [id_col, *carry]
     x = keyed.select(F.col("set_key").alias("key_a"), *[F.col(c).alias(f"{c}_x") for c in cols])
     y = keyed.select(F.col("set_key").alias("key_b"), *[F.col(c).alias(f"{c}_y") for c in cols])
-    joined = set_pairs.select("key_a", "key_b", *payload).join(x, "key_a").join(y, "key_b")
+    joined = shuffle_join(shuffle_join(set_pairs.select("key_a", "key_b", *payload), x, "key_a"), y, "key_b")
     x_first = F.col(f"{id_col}_x") < F.col(f"{id_col}_y")
     oriented = [
         F.when(x_first, F.col(f"{c}_x")).otherwise(F.col(f"{c}_y")).alias(f"{c}_a") for c in cols

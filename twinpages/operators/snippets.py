@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance, jaccard_similarity
 from twinpages.functions.text import whitespace_words
+from twinpages.operators.joins import shuffle_join
 from twinpages.operators.pairs import word_overlap_columns
 from twinpages.operators.set_join import exact_similarity_join
 
@@ -43,7 +44,7 @@ def text_comparison(snippets: DataFrame, threshold: float = TEXT_COMPARISON_THRE
     )
     wa = words.select(F.col("snippet_id").alias("snippet_id_a"), F.col("words").alias("wa"))
     wb = words.select(F.col("snippet_id").alias("snippet_id_b"), F.col("words").alias("wb"))
-    scored = pairs.join(wa, "snippet_id_a").join(wb, "snippet_id_b")
+    scored = shuffle_join(shuffle_join(pairs, wa, "snippet_id_a"), wb, "snippet_id_b")
     return scored.select(
         F.col("batch_id_a").alias("batch_id"),
         "slot_a",
@@ -64,5 +65,5 @@ def snippet_pair_overlap(snippets: DataFrame) -> DataFrame:
     words = whitespace_word_sets(snippets.where(F.col("text").isNotNull()))
     first = words.where(F.col("slot") == 1).select("batch_id", F.col("words").alias("wa"))
     second = words.where(F.col("slot") == 2).select("batch_id", F.col("words").alias("wb"))
-    joined = first.join(second, "batch_id").where((F.size("wa") > 0) | (F.size("wb") > 0))
+    joined = shuffle_join(first, second, "batch_id").where((F.size("wa") > 0) | (F.size("wb") > 0))
     return joined.select("batch_id", *word_overlap_columns(F.col("wa"), F.col("wb")))

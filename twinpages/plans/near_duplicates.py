@@ -17,6 +17,7 @@ from twinpages.operators.articles import (
 )
 from twinpages.operators.components import connected_components
 from twinpages.operators.features import featurize
+from twinpages.operators.joins import shuffle_join
 from twinpages.operators.lsh import DEFAULT_THRESHOLD, lsh_similarity_join
 from twinpages.operators.set_groups import collapse_sets
 from twinpages.operators.set_join import exact_set_pairs, exact_similarity_join
@@ -154,13 +155,13 @@ def duplicate_groups(
     keyed, sets = collapse_sets(members, "features")
     across = exact_set_pairs(sets, threshold, inclusive=False, element_domain=num_features)
     reps = keyed.groupBy("set_key").agg(F.min("page_id").alias("rep"))
-    star = keyed.join(reps, "set_key").select(F.col("page_id").alias("src"), F.col("rep").alias("dst"))
+    star = shuffle_join(keyed, reps, "set_key").select(F.col("page_id").alias("src"), F.col("rep").alias("dst"))
     ra = reps.select(F.col("set_key").alias("key_a"), F.col("rep").alias("src"))
     rb = reps.select(F.col("set_key").alias("key_b"), F.col("rep").alias("dst"))
-    cross = across.join(ra, "key_a").join(rb, "key_b").select("src", "dst")
+    cross = shuffle_join(shuffle_join(across, ra, "key_a"), rb, "key_b").select("src", "dst")
     edges = star.unionByName(cross).where(F.col("src") != F.col("dst"))
     components = connected_components(edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return components.join(sizes, "component").select(
+    return shuffle_join(components, sizes, "component").select(
         F.col("node").alias("page_id"), F.col("component").alias("group_id"), "group_size"
     )
