@@ -16,8 +16,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# Reading back: an unquoted empty field is null, a quoted one ("") is ''.
+# The parser reports unquoted empties as the null marker, so the marker must
+# be a value no quoted field holds.
+CSV_NULL_MARKER = "\u0000"
 
 
 def write_pairs_parquet(pairs: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -59,6 +62,7 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported pair file back with ``row_no``, its line position after the header."""
     rows = (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", CSV_NULL_MARKER)
         .option("multiLine", "true")
         .schema(PAIR_SCHEMA)
         .csv(path)
