@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 PAGE_OPEN = "<page>"
 PAGE_CLOSE = "</page>"
+# Zero-width split point in front of a <page> opening and the indentation on its line.
+PAGE_START = r"(?<![ \t])(?=[ \t]*<page>)"
 
 # Everything is read as text and cast afterwards, so a bad number is a null
 # field rather than a corrupt page.
@@ -88,14 +90,13 @@ def read_page_elements(spark: SparkSession, path: str) -> DataFrame:
     part as its own malformed element.
     """
     raw = spark.read.option("lineSep", PAGE_CLOSE).text(path).select(
-        F.input_file_name().alias("file"), "value"
+        F.input_file_name().alias("file"), F.split(F.col("value"), PAGE_START).alias("pieces")
     )
     pieces = raw.select(
-        "file", F.posexplode(F.split(F.col("value"), PAGE_OPEN)).alias("pos", "piece"),
-        F.size(F.split(F.col("value"), PAGE_OPEN)).alias("n"),
-    ).where(F.col("pos") > 0)
+        "file", F.posexplode("pieces").alias("pos", "piece"), F.size("pieces").alias("n")
+    ).where(F.col("piece").contains(PAGE_OPEN))
     last = F.col("pos") == F.col("n") - 1
-    xml = F.concat(F.lit(PAGE_OPEN), F.col("piece"), F.when(last, F.lit(PAGE_CLOSE)).otherwise(F.lit("")))
+    xml = F.concat(F.col("piece"), F.when(last, F.lit(PAGE_CLOSE)).otherwise(F.lit("")))
     return pieces.select("file", xml.alias("xml"))
 
 
