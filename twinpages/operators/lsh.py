@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from twinpages.functions.jaccard import jaccard_distance
 from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, band_keys, minhash_signature
 from twinpages.operators.joins import shuffle_join
-from twinpages.operators.set_groups import across_set_pairs, collapse_sets, within_set_pairs
+from twinpages.operators.set_groups import (
+    across_set_pairs,
+    collapse_sets,
+    salted_group_pairs,
+    within_set_pairs,
+)
 
 DEFAULT_THRESHOLD = 0.3
 DEFAULT_NUM_HASH_TABLES = 5
@@ -61,15 +66,17 @@ def colliding_pairs(buckets: DataFrame, key_col: str, min_similarity: float | No
     ratio of the smaller to the larger set.
     """
     sized = min_similarity is not None and "__size" in buckets.columns
-    extra_a = [F.col("__size").alias("__na")] if sized else []
-    extra_b = [F.col("__size").alias("__nb")] if sized else []
-    a = buckets.select(F.col(key_col).alias("key_a"), "band", "bucket", *extra_a)
-    b = buckets.select(F.col(key_col).alias("key_b"), "band", "bucket", *extra_b)
-    cond = F.col("key_a") < F.col("key_b")
+    members = ["key", "__size"] if sized else ["key"]
+    rows = buckets.select(F.col(key_col).alias("key"), "band", "bucket", *(["__size"] if sized else []))
+    condition = None
     if sized:
         bound = max(min_similarity - SIZE_BOUND_SLACK, 0.0)
-        cond = cond & (F.least("__na", "__nb") >= F.lit(bound) * F.greatest("__na", "__nb"))
-    return shuffle_join(a, b, ["band", "bucket"]).where(cond).select("key_a", "key_b").distinct()
+
+        def condition(a, b):
+            return F.least(a("__size"), b("__size")) >= F.lit(bound) * F.greatest(a("__size"), b("__size"))
+
+    pairs = salted_group_pairs(rows, ["band", "bucket"], members, "key", condition)
+    return pairs.select("key_a", "key_b").distinct()
 
 
 def verify_pairs(
@@ -183,13 +190,10 @@ def candidate_pairs(signed: DataFrame, n_positions: int = len(DEFAULT_COEFFICIEN
     expanded to ids at the end. Rows with equal signatures agree everywhere.
     """
     rows = signed.where(F.col("signature").isNotNull()).select("page_id", "signature")
-    keyed, sigs = collapse_sets(rows.dropDuplicates(["page_id", "signature"]), "signature")
-    buckets = sigs.select("set_key", F.posexplode("signature").alias("band", "bucket"))
-    a = buckets.select(F.col("set_key").alias("key_a"), "band", "bucket")
-    b = buckets.select(F.col("set_key").alias("key_b"), "band", "bucket")
+    keyed, sigs = collapse_sets(rows.dropDuplicates(["page_id", "signature"]), "signature", materialized=False)
+    buckets = sigs.select(F.col("set_key").alias("key"), F.posexplode("signature").alias("band", "bucket"))
     agreeing = (
-        shuffle_join(a, b, ["band", "bucket"])
-        .where(F.col("key_a") < F.col("key_b"))
+        salted_group_pairs(buckets, ["band", "bucket"], ["key"], "key")
         .groupBy("key_a", "key_b")
         .agg(F.count(F.lit(1)).cast("int").alias("tables_matched"))
     )

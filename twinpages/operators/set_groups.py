@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.operators.joins import shuffle_join
+from twinpages.session import materialize
 
 # Members of one group handled by a single task when its pairs are expanded.
 SALT_SLICE_ROWS = 20_000
@@ -26,53 +27,77 @@ def content_key(values: Column, *scope: Column) -> Column:
 
 
 def collapse_sets(
-    members: DataFrame, set_col: str, scope_cols: tuple[str, ...] = ()
+    members: DataFrame,
+    set_col: str,
+    scope_cols: tuple[str, ...] = (),
+    materialized: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(members with set_key, sets)``.
 
     ``sets`` has one row per distinct set (per value of ``scope_cols``):
     ``set_key``, the scope columns, the set and ``n_members``. The member
-    table loses the set column.
+    table loses the set column. Both tables are read several times by a
+    join, so by default they are written once under the session's
+    checkpoint folder (``materialize``) rather than recomputed from the
+    source for every use.
     """
     keyed = members.withColumn(
         "set_key", content_key(F.col(set_col), *[F.col(c) for c in scope_cols])
     )
+    if materialized:
+        keyed = materialize(keyed, "set-members")
     sets = keyed.groupBy("set_key").agg(
-        *[F.first(c).alias(c) for c in scope_cols],
-        F.first(set_col).alias(set_col),
+        *[F.min(c).alias(c) for c in scope_cols],
+        F.min(set_col).alias(set_col),
         F.count(F.lit(1)).alias("n_members"),
     )
+    if materialized:
+        sets = materialize(sets, "sets")
     return keyed.drop(set_col), sets
 
 
+def salted_group_pairs(
+    rows: DataFrame,
+    group_cols: list[str],
+    member_cols: list[str],
+    order_col: str,
+    condition=None,
+) -> DataFrame:
+    """Pairs of rows sharing ``group_cols``, with ``a.order_col < b.order_col``.
+
+    Each group of ``n`` rows is cut into ``k = ceil(n / SALT_SLICE_ROWS)``
+    slices: the left side is spread over the slices by a hash of the member,
+    the right side is copied to each slice, so a task pairs ``1/k`` of the
+    group with all of it and no task holds all pairs of a hot group. Group
+    sizes come from an aggregation on the group columns, which shares its
+    shuffle with the join back. ``condition(a_col, b_col)`` can add a filter
+    evaluated inside the join. Output columns are ``{c}_a`` and ``{c}_b``
+    for ``member_cols``.
+    """
+    sizes = rows.groupBy(*group_cols).agg(
+        F.ceil(F.count(F.lit(1)) / SALT_SLICE_ROWS).cast("int").alias("__slices")
+    ).where(F.col("__slices") > 0)
+    m = rows.select(*group_cols, *member_cols).join(sizes, group_cols)
+    slices = F.col("__slices").cast("long")
+    left = m.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in member_cols]), slices))
+    right = m.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    a = left.select(*group_cols, "__salt", *[F.col(c).alias(f"{c}_a") for c in member_cols])
+    b = right.select(*group_cols, "__salt", *[F.col(c).alias(f"{c}_b") for c in member_cols])
+    cond = F.col(f"{order_col}_a") < F.col(f"{order_col}_b")
+    if condition is not None:
+        cond = cond & condition(lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"))
+    return shuffle_join(a, b, [*group_cols, "__salt"]).where(cond).drop(*group_cols, "__salt")
+
+
 def within_set_pairs(
     keyed: DataFrame,
     sets: DataFrame,
     id_col: str,
     carry: list[str],
 ) -> DataFrame:
-    """All member pairs inside each group, ``id_a < id_b``, split by salt for big groups.
-
-    A group of ``n`` members gets ``k = ceil(n / SALT_SLICE_ROWS)`` slices. The
-    left side is spread over the slices by a hash of the member; the right
-    side is copied to each slice, so a slice task pairs ``1/k`` of the group
-    with all of it. Slice counts come from ``sets`` by a plain join, which
-    adaptive execution splits when one group is very large.
-    """
-    cols = [id_col, *carry]
-    slices = sets.where(F.col("n_members") > 1).select(
-        "set_key", F.ceil(F.col("n_members") / SALT_SLICE_ROWS).cast("int").alias("__slices")
-    )
-    m = shuffle_join(keyed.select("set_key", *cols), slices, "set_key")
-    left = m.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__slices")))
-    right = m.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
-    a = left.select("set_key", "__salt", *[F.col(c).alias(f"{c}_a") for c in cols])
-    b = right.select("set_key", "__salt", *[F.col(c).alias(f"{c}_b") for c in cols])
-    return (
-        shuffle_join(a, b, ["set_key", "__salt"])
-        .where(F.col(f"{id_col}_a") < F.col(f"{id_col}_b"))
-        .drop("set_key", "__salt")
-    )
+    """All member pairs inside each group of identical sets, ``id_a < id_b``, salted."""
+    del sets
+    return salted_group_pairs(keyed, ["set_key"], [id_col, *carry], id_col)
 
 
 def across_set_pairs(

@@ -71,3 +71,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(
         status.getPath().toString() for status in fs.listStatus(hpath) if status.isFile()
     )
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps that use the table several times read the written copy
+    instead of recomputing it, and its lineage is cut, so a lost executor
+    does not send work back to the source scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
