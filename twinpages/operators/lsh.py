@@ -131,6 +131,7 @@ def lsh_similarity_join(
     id_col: str = "page_id",
     title_col: str = "title",
     features_col: str = "features",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Self-join rows by MinHash collision, verified by exact Jaccard distance.
 
@@ -143,11 +144,15 @@ def lsh_similarity_join(
     per distinct set, and groups of identical sets expand at the end, each
     of their pairs at distance 0. Output columns are
     ``page_id_a, title_a, page_id_b, title_b, jaccardDist`` whatever
-    ``id_col`` is; no row appears twice.
+    ``id_col`` is, then ``{c}_a, {c}_b`` for each ``carry`` column; no row
+    appears twice.
     """
-    require_columns(featurized, [id_col, title_col, features_col], "featurized table")
+    require_columns(featurized, [id_col, title_col, features_col, *carry], "featurized table")
     members = featurized.select(
-        F.col(id_col).alias("page_id"), F.col(title_col).alias("title"), F.col(features_col).alias("features")
+        F.col(id_col).alias("page_id"),
+        F.col(title_col).alias("title"),
+        *carry,
+        F.col(features_col).alias("features"),
     ).where(F.col("page_id").isNotNull() & (F.size("features") > 0))
     keyed, sets = collapse_sets(members, "features")
     across = lsh_set_pairs(
@@ -157,13 +162,15 @@ def lsh_similarity_join(
         rows_per_band=rows_per_band,
         inclusive=inclusive,
     )
-    pairs = across_set_pairs(keyed, across, "page_id", ["title"], ["jaccardDist"])
+    member_cols = ["title", *carry]
+    pairs = across_set_pairs(keyed, across, "page_id", member_cols, ["jaccardDist"])
     if threshold > 0 or inclusive:
-        inside = within_set_pairs(keyed, sets, "page_id", ["title"]).withColumn(
+        inside = within_set_pairs(keyed, sets, "page_id", member_cols).withColumn(
             "jaccardDist", F.lit(0.0)
         )
         pairs = pairs.unionByName(inside)
-    return pairs.select(*PAIR_COLUMNS).distinct()
+    extra = [f"{c}_{side}" for c in carry for side in ("a", "b")]
+    return pairs.select(*PAIR_COLUMNS, *extra).distinct()
 
 
 def signatures(featurized: DataFrame, coefficients=DEFAULT_COEFFICIENTS) -> DataFrame:

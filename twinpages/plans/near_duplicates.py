@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from twinpages.functions.hashing import DEFAULT_NUM_FEATURES
 from twinpages.functions.minhash import coefficients_for
 from twinpages.operators.articles import (
+    ARTICLE_NAMESPACE,
     DEFAULT_SEED,
     distinct_articles,
+    normalize_pages,
     pages_to_articles,
+    redirect_filter,
     sample_articles,
+    text_length_filter,
 )
 from twinpages.operators.components import connected_components
 from twinpages.operators.features import featurize
@@ -165,3 +169,45 @@ def duplicate_groups(
     return shuffle_join(components, sizes, "component").select(
         F.col("node").alias("page_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+DRAFT_NAMESPACE = 118
+
+
+def draft_copies(
+    pages: DataFrame,
+    settings: LshSettings = LshSettings(),
+    *,
+    draft_namespace: int = DRAFT_NAMESPACE,
+) -> DataFrame:
+    """Drafts that nearly duplicate a main-namespace article.
+
+    Pages of the article and draft namespaces pass the article text rules
+    (real text, no redirect), go through the LSH join together, and only
+    pairs of one draft and one article are kept. Returns
+    ``draft_id, draft_title, article_id, article_title, jaccardDist``.
+    """
+    rows = normalize_pages(pages).where(F.col("ns").isin(ARTICLE_NAMESPACE, draft_namespace))
+    rows = text_length_filter(rows).transform(redirect_filter)
+    feat = featurize(rows.dropDuplicates(["page_id", "title", "ns", "text"]), settings.num_features)
+    pairs = lsh_similarity_join(
+        feat,
+        settings.threshold,
+        coefficients=settings.coefficients(),
+        rows_per_band=settings.rows_per_band,
+        carry=("ns",),
+    )
+    a_is_draft = F.col("ns_a") == F.lit(draft_namespace)
+    mixed = pairs.where(F.col("ns_a") != F.col("ns_b"))
+
+    def side(draft: bool, field: str):
+        a, b = F.col(f"{field}_a"), F.col(f"{field}_b")
+        return F.when(a_is_draft, a if draft else b).otherwise(b if draft else a)
+
+    return mixed.select(
+        side(True, "page_id").alias("draft_id"),
+        side(True, "title").alias("draft_title"),
+        side(False, "page_id").alias("article_id"),
+        side(False, "title").alias("article_title"),
+        "jaccardDist",
+    ).distinct()

@@ -152,6 +152,10 @@ def duplicate_groups(spark, tables_dir):
     return nd.duplicate_groups(_featurized(spark, tables_dir))
 
 
+def draft_copies(spark, tables_dir):
+    return nd.draft_copies(_pages(spark, tables_dir))
+
+
 # Main job and its variants.
 
 def find_near_duplicates(spark, tables_dir):
