@@ -158,10 +158,11 @@ def test_analysis_jobs_match_brute_force(spark, sf001):
     assert sweep[(5, 0.3)]["n_found"] == len(found)
 
 
-def test_draft_copies_match_brute_force(spark, sf001):
+def test_draft_copies_match_brute_force(spark, data_dir):
     from twinpages.functions.minhash import DEFAULT_COEFFICIENTS
 
-    pages = pq.read_table(f"{sf001}/dump_pages.parquet").to_pylist()
+    folder = os.path.join(data_dir, "sf0.1")
+    pages = pq.read_table(f"{folder}/dump_pages.parquet").to_pylist()
     rows = set()
     for p in pages:
         revs = p["revision"] or []
@@ -187,4 +188,5 @@ def test_draft_copies_match_brute_force(spark, sf001):
         d = 1.0 - inter / (len(ds) + len(as_) - inter)
         if d < 0.3 and any(x == y for x, y in zip(signature(ds), signature(as_))):
             expected.add((di, dt, ai, at, d))
-    assert {tuple(r) for r in tables.draft_copies(spark, sf001).collect()} == expected
+    assert expected
+    assert {tuple(r) for r in tables.draft_copies(spark, folder).collect()} == expected
