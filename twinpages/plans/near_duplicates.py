@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from twinpages.operators.articles import (
     text_length_filter,
 )
 from twinpages.operators.components import connected_components
-from twinpages.operators.features import featurize
+from twinpages.functions.text import word_set
+from twinpages.operators.features import featurize, with_tokens
 from twinpages.operators.joins import shuffle_join
 from twinpages.operators.lsh import DEFAULT_THRESHOLD, lsh_similarity_join
 from twinpages.operators.set_groups import collapse_sets
@@ -63,8 +65,26 @@ def prepare_articles(
 
 
 def featurized_distinct(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, persist: bool = False) -> DataFrame:
-    """Distinct articles with ``tokens`` and hashed ``features``."""
-    return featurize(distinct_articles(articles), num_features, persist=persist)
+    """``page_id, title, features`` of distinct articles, for the pair jobs.
+
+    A pair row depends only on the ids, titles and hashed sets of its two
+    rows, so rows are made distinct on ``(page_id, title, features)`` after
+    featurizing: the result equals that of distinct ``(page_id, title,
+    text)`` rows, and the shuffle carries bucket arrays instead of texts.
+    """
+    out = (
+        featurize(articles, num_features)
+        .select("page_id", "title", "features")
+        .dropDuplicates(["page_id", "title", "features"])
+    )
+    if persist:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    return out
+
+
+def featurized_rows(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Distinct ``(page_id, title, text)`` articles with tokens and features, one row each."""
+    return featurize(distinct_articles(articles), num_features)
 
 
 def lsh_pairs(featurized: DataFrame, settings: LshSettings = LshSettings()) -> DataFrame:
@@ -131,11 +151,16 @@ def exact_hashed_pairs(
     )
 
 
+def word_sets(articles: DataFrame) -> DataFrame:
+    """``page_id, words``: distinct (id, word set) rows of articles."""
+    tokens = with_tokens(articles)
+    return tokens.select("page_id", word_set(F.col("tokens")).alias("words")).dropDuplicates()
+
+
 def exact_word_pairs(
-    tokenized: DataFrame, threshold: float = DEFAULT_THRESHOLD, *, inclusive: bool = True, include_empty: bool = True
+    words: DataFrame, threshold: float = DEFAULT_THRESHOLD, *, inclusive: bool = True, include_empty: bool = True
 ) -> DataFrame:
-    """Exact pairs over unhashed word sets (distinct tokens)."""
-    words = tokenized.withColumn("words", F.array_sort(F.array_distinct("tokens")))
+    """Exact pairs over unhashed word sets (``page_id, words`` rows)."""
     return exact_similarity_join(
         words, threshold, inclusive=inclusive, id_col="page_id", set_col="words", include_empty=include_empty
     )

@@ -51,10 +51,15 @@ def _articles(spark, tables_dir, **kw):
 
 
 def _featurized(spark, tables_dir):
-    """Distinct articles with tokens and hashed features."""
+    """``page_id, title, features`` of distinct articles, for the pair jobs."""
     return nd.featurized_distinct(_articles(spark, tables_dir))
 
 
+def _featurized_rows(spark, tables_dir):
+    """Distinct ``(page_id, title, text)`` articles with features, one row each."""
+    return nd.featurized_rows(_articles(spark, tables_dir))
+
+
 # Ingest: page rows to articles.
 
 def revision_text(spark, tables_dir):
@@ -126,7 +131,7 @@ def minhash_signatures(spark, tables_dir):
 
 
 def lsh_bucket_sizes(spark, tables_dir):
-    return bucket_sizes(signatures(_featurized(spark, tables_dir)))
+    return bucket_sizes(signatures(_featurized_rows(spark, tables_dir)))
 
 
 def lsh_candidate_pairs(spark, tables_dir):
@@ -144,8 +149,7 @@ def exact_hashed_join(spark, tables_dir):
 
 
 def exact_similarity_join(spark, tables_dir):
-    tokenized = with_tokens(art.distinct_articles(_articles(spark, tables_dir)))
-    return nd.exact_word_pairs(tokenized)
+    return nd.exact_word_pairs(nd.word_sets(_articles(spark, tables_dir)))
 
 
 def duplicate_groups(spark, tables_dir):
@@ -242,8 +246,7 @@ def lsh_parameter_sweep(spark, tables_dir):
 
 
 def hashing_width_effect(spark, tables_dir):
-    tokenized = with_tokens(art.distinct_articles(_articles(spark, tables_dir)))
-    return ev.hashing_width_effect(tokenized)
+    return ev.hashing_width_effect(nd.word_sets(_articles(spark, tables_dir)))
 
 
 def lsh_recall_by_similarity(spark, tables_dir):
@@ -302,7 +305,7 @@ def precision_recall_f1(spark, tables_dir):
 
 
 def jaccard_scores(spark, tables_dir):
-    return prs.jaccard_scores(_reports(spark, tables_dir), _featurized(spark, tables_dir))
+    return prs.jaccard_scores(_reports(spark, tables_dir), _featurized_rows(spark, tables_dir))
 
 
 def pair_overlap(spark, tables_dir):
