@@ -112,3 +112,17 @@ def test_large_identical_group_is_split_and_complete(spark, monkeypatch):
     sets = [{1, 2, 3}] * 11 + [{1, 2, 3, 4}]
     got = {(r["page_id_a"], r["page_id_b"]) for r in exact_similarity_join(frame(spark, sets), 0.3).collect()}
     assert got == {(a, b) for a, b, _ in brute_force(sets, 0.3)}
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.sets(st.sampled_from(list("abcdefghij")), max_size=6), min_size=2, max_size=8),
+    st.sampled_from([0.0, 0.3, 0.5, 0.8]),
+)
+def test_frequency_ranked_word_join_equals_brute_force(spark, sets, threshold):
+    from twinpages.plans.near_duplicates import exact_word_pairs
+
+    rows = [(i + 1, sorted(s)) for i, s in enumerate(sets)]
+    words = spark.createDataFrame(rows, "page_id long, words array<string>")
+    got = {(r["page_id_a"], r["page_id_b"], r["jaccardDist"]) for r in exact_word_pairs(words, threshold).collect()}
+    assert got == brute_force(sets, threshold)

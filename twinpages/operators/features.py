@@ -54,20 +54,33 @@ def restore_repeats(df: DataFrame) -> DataFrame:
     ).drop("__copy", "__copies")
 
 
-def dense_ids(values: DataFrame, col: str, out_col: str, num_partitions: int | None = None) -> DataFrame:
+def dense_ids(
+    values: DataFrame,
+    col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+    order_cols: list[str] | None = None,
+) -> DataFrame:
     """Number the distinct non-null values of ``col`` from 0 in ascending order.
 
-    Values are range-partitioned and sorted in parallel; each partition's
-    offset is the count of all partitions before it, computed over a table
-    with one row per partition. No step sees all values in one task.
+    With ``order_cols`` the rows (already distinct on ``col``) are numbered
+    in the order of those columns instead. Values are range-partitioned and
+    sorted in parallel; each partition's offset is the count of all
+    partitions before it, computed over a table with one row per partition.
+    No step sees all values in one task.
     """
     spark = values.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    if order_cols:
+        distinct = values.select(col, *[c for c in order_cols if c != col]).where(F.col(col).isNotNull())
+        order = order_cols
+    else:
+        distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+        order = [col]
     numbered = (
-        distinct.repartitionByRange(parts, col)
-        .sortWithinPartitions(col)
+        distinct.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .select(
             col,
             F.spark_partition_id().alias("__part"),
@@ -119,6 +132,44 @@ def vocabulary_encode(
     return restore_repeats(out.select(*id_cols, "token_ids", "__copies"))
 
 
+def encode_sets(
+    rows: DataFrame,
+    set_col: str,
+    out_col: str,
+    key_cols: list[str],
+    by_frequency: bool = False,
+) -> DataFrame:
+    """Replace a string-set column by the sorted ids of a dense vocabulary of its values.
+
+    Distinct values get distinct ids, so set sizes, intersections and
+    Jaccard scores are unchanged, while set operations run on integers.
+    With ``by_frequency`` ids follow ascending document frequency (ties by
+    value), so each encoded set lists its rarest values first, the order
+    prefix filtering needs. Rows are identified by ``key_cols`` and a
+    content key of the set; empty sets stay empty.
+    """
+    from twinpages.operators.set_groups import content_key
+
+    keyed = rows.select(*key_cols, set_col).withColumn(
+        "__row", content_key(F.col(set_col), *[F.col(c) for c in key_cols])
+    )
+    exploded = keyed.select("__row", F.explode(set_col).alias("token"))
+    if by_frequency:
+        stats = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("__df"))
+        vocab = dense_ids(stats, "token", "token_id", order_cols=["__df", "token"])
+    else:
+        vocab = dense_ids(exploded, "token", "token_id")
+    encoded = (
+        shuffle_join(exploded, vocab, "token")
+        .groupBy("__row")
+        .agg(F.array_sort(F.collect_list("token_id")).alias(out_col))
+    )
+    out = shuffle_join(keyed.select("__row", *key_cols), encoded, "__row", "left")
+    return out.select(
+        *key_cols, F.coalesce(F.col(out_col), F.array().cast("array<bigint>")).alias(out_col)
+    )
+
+
 def untokenizable_articles(articles: DataFrame) -> DataFrame:
     """Distinct articles whose text yields no token; they can never be compared."""
     return (

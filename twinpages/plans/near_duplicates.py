@@ -22,7 +22,7 @@ from twinpages.operators.articles import (
 )
 from twinpages.operators.components import connected_components
 from twinpages.functions.text import word_set
-from twinpages.operators.features import featurize, with_tokens
+from twinpages.operators.features import encode_sets, featurize, with_tokens
 from twinpages.operators.joins import shuffle_join
 from twinpages.operators.lsh import DEFAULT_THRESHOLD, lsh_similarity_join
 from twinpages.operators.set_groups import collapse_sets
@@ -160,9 +160,21 @@ def word_sets(articles: DataFrame) -> DataFrame:
 def exact_word_pairs(
     words: DataFrame, threshold: float = DEFAULT_THRESHOLD, *, inclusive: bool = True, include_empty: bool = True
 ) -> DataFrame:
-    """Exact pairs over unhashed word sets (``page_id, words`` rows)."""
+    """Exact pairs over unhashed word sets (``page_id, words`` rows).
+
+    Words are first replaced by dense vocabulary ids in ascending document
+    frequency, which is collision-free: the join and its verification run on
+    integer arrays, and each set's prefix is its leading ids.
+    """
+    encoded = encode_sets(words, "words", "word_ids", ["page_id"], by_frequency=True)
     return exact_similarity_join(
-        words, threshold, inclusive=inclusive, id_col="page_id", set_col="words", include_empty=include_empty
+        encoded,
+        threshold,
+        inclusive=inclusive,
+        id_col="page_id",
+        set_col="word_ids",
+        include_empty=include_empty,
+        ranked=True,
     )
 
 
