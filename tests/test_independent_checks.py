@@ -69,7 +69,7 @@ def test_word_jobs_match_python_rules(spark, folder):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference Murmur3 x86 32-bit, unsigned."""
+    """Murmur3 x86 32-bit in plain Python, unsigned."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):

@@ -1,4 +1,4 @@
-"""The table jobs against their DuckDB reference SQL, on sf0.01 and the odd tables."""
+"""The table jobs against DuckDB statements of their results, on sf0.01 and the odd tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from twinpages.plans import tables
-from twinpages.plans.reference_sql import oracle_queries
+from twinpages.plans.result_sql import result_sql_by_job
 
 JOBS = {
     "featurize": tables.featurize_articles,
@@ -41,11 +41,11 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, duck, folder, name):
+@pytest.mark.parametrize("name", sorted(result_sql_by_job()))
+def test_job_matches_its_result_sql(spark, duck, folder, name):
     if name in SLOW and folder.endswith("odd"):
         pytest.skip("covered on sf0.01")
     job = JOBS.get(name) or getattr(tables, name)
-    expected = rows_of(duck.sql(oracle_queries()[name]).fetchall())
+    expected = rows_of(duck.sql(result_sql_by_job()[name]).fetchall())
     got = rows_of(job(spark, folder).collect())
     assert got == expected

@@ -399,7 +399,7 @@ SELECT metrics_id, path, input, (i + 1)::INTEGER AS run_no,
 FROM runs"""
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql_by_job() -> dict[str, str]:
     """Job name to DuckDB SQL, for the jobs whose result SQL can state exactly."""
     return {
         "revision_text": REVISION_TEXT_SQL,
