@@ -165,7 +165,7 @@ def lsh_similarity_join(
     member_cols = ["title", *carry]
     pairs = across_set_pairs(keyed, across, "page_id", member_cols, ["jaccardDist"])
     if threshold > 0 or inclusive:
-        inside = within_set_pairs(keyed, sets, "page_id", member_cols).withColumn(
+        inside = within_set_pairs(keyed, "page_id", member_cols).withColumn(
             "jaccardDist", F.lit(0.0)
         )
         pairs = pairs.unionByName(inside)
@@ -205,7 +205,7 @@ def candidate_pairs(signed: DataFrame, n_positions: int = len(DEFAULT_COEFFICIEN
         .agg(F.count(F.lit(1)).cast("int").alias("tables_matched"))
     )
     across = across_set_pairs(keyed, agreeing, "page_id", [], ["tables_matched"])
-    inside = within_set_pairs(keyed, sigs, "page_id", []).withColumn(
+    inside = within_set_pairs(keyed, "page_id", []).withColumn(
         "tables_matched", F.lit(n_positions).cast("int")
     )
     return (

@@ -89,14 +89,8 @@ def salted_group_pairs(
     return shuffle_join(a, b, [*group_cols, "__salt"]).where(cond).drop(*group_cols, "__salt")
 
 
-def within_set_pairs(
-    keyed: DataFrame,
-    sets: DataFrame,
-    id_col: str,
-    carry: list[str],
-) -> DataFrame:
+def within_set_pairs(keyed: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
     """All member pairs inside each group of identical sets, ``id_a < id_b``, salted."""
-    del sets
     return salted_group_pairs(keyed, ["set_key"], [id_col, *carry], id_col)
 
 
