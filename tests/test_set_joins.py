@@ -126,3 +126,17 @@ def test_frequency_ranked_word_join_equals_brute_force(spark, sets, threshold):
     words = spark.createDataFrame(rows, "page_id long, words array<string>")
     got = {(r["page_id_a"], r["page_id_b"], r["jaccardDist"]) for r in exact_word_pairs(words, threshold).collect()}
     assert got == brute_force(sets, threshold)
+
+
+def test_salting_hot_buckets_does_not_change_lsh_pairs(spark, monkeypatch):
+    from twinpages.operators import set_groups
+
+    rng = random.Random(11)
+    common = set(range(40))
+    sets = [common | set(rng.sample(range(100, 400), 6)) for _ in range(14)] + [set(range(40, 80))]
+    df = frame(spark, sets)
+    plain = sorted(tuple(r) for r in lsh_similarity_join(df, 0.3).collect())
+    monkeypatch.setattr(set_groups, "SALT_SLICE_ROWS", 2)
+    salted = sorted(tuple(r) for r in lsh_similarity_join(df, 0.3).collect())
+    assert plain == salted
+    assert plain
