@@ -173,7 +173,9 @@ def encode_sets(
 def untokenizable_articles(articles: DataFrame) -> DataFrame:
     """Distinct articles whose text yields no token; they can never be compared."""
     return (
-        with_tokens(articles.dropDuplicates(["page_id", "title", "text"]))
+        with_tokens(articles)
         .where(F.size("tokens") == 0)
-        .select("page_id", "title", F.length("text").alias("chars"))
+        .select("page_id", "title", F.sha2(F.col("text"), 256).alias("__digest"), F.length("text").alias("chars"))
+        .dropDuplicates(["page_id", "title", "__digest"])
+        .drop("__digest")
     )

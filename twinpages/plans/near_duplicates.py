@@ -13,7 +13,6 @@ from twinpages.functions.minhash import coefficients_for
 from twinpages.operators.articles import (
     ARTICLE_NAMESPACE,
     DEFAULT_SEED,
-    distinct_articles,
     normalize_pages,
     pages_to_articles,
     redirect_filter,
@@ -83,8 +82,18 @@ def featurized_distinct(articles: DataFrame, num_features: int = DEFAULT_NUM_FEA
 
 
 def featurized_rows(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """Distinct ``(page_id, title, text)`` articles with tokens and features, one row each."""
-    return featurize(distinct_articles(articles), num_features)
+    """``page_id, title, features``: one row per distinct ``(page_id, title, text)`` article.
+
+    Rows are featurized where they are read and made distinct on a SHA-256
+    digest of the text, so the shuffle carries digests and bucket arrays
+    rather than texts.
+    """
+    return (
+        featurize(articles, num_features)
+        .select("page_id", "title", F.sha2(F.col("text"), 256).alias("__digest"), "features")
+        .dropDuplicates(["page_id", "title", "__digest"])
+        .drop("__digest")
+    )
 
 
 def lsh_pairs(featurized: DataFrame, settings: LshSettings = LshSettings()) -> DataFrame:
