@@ -190,3 +190,14 @@ def test_draft_copies_match_brute_force(spark, data_dir):
             expected.add((di, dt, ai, at, d))
     assert expected
     assert {tuple(r) for r in tables.draft_copies(spark, folder).collect()} == expected
+
+
+def test_band_tuning_picks_one_cheapest_setting_meeting_the_target(spark, sf001):
+    rows = tables.lsh_band_tuning(spark, sf001).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1
+    meeting = [r for r in rows if r["meets_target"]]
+    assert chosen[0]["candidate_rows"] == min(r["candidate_rows"] for r in meeting)
+    for r in rows:
+        assert r["n_found"] <= r["n_truth"]
+        assert r["hash_functions"] == r["bands"] * r["rows_per_band"]
