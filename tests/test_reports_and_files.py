@@ -103,3 +103,20 @@ def test_connected_components_chain_and_star(spark):
     assert all(got[i] == 1 for i in range(1, 31))
     assert all(got[i] == 100 for i in (100, 101, 102, 103))
     assert len(got) == 34
+
+
+def test_canonical_pairs_and_merged_status(spark):
+    from twinpages.operators.pairs import canonical_pairs, merged_pairs
+
+    # Made-up duplicate reports: mirrored, repeated, self, null and unknown pages.
+    reports = spark.createDataFrame(
+        [(1, 2, 1, " Merged"), (2, 1, 2, "MERGED "), (3, 3, 3, "merged"), (4, 5, None, "merged"),
+         (5, 1, 9, "declined"), (6, 9, 1, None), (7, 4, 1, "merged\t")],
+        "report_id long, page_a long, page_b long, status string",
+    )
+    pages = spark.createDataFrame(
+        [(1, "b"), (1, "a"), (1, None), (2, "x"), (4, None)], "id long, title string"
+    )
+    got = sorted(tuple(r) for r in canonical_pairs(reports, pages).collect())
+    assert got == [(1, "a", 2, "x", 2), (1, "a", 4, None, 1), (1, "a", 9, None, 2)]
+    assert sorted(tuple(r) for r in merged_pairs(reports).collect()) == [(1, 2), (1, 4)]
