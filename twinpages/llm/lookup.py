@@ -1,0 +1,25 @@
+"""Joining a table of documents to a table of decisions about them."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A table of up to this many rows is sent to every executor; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 200_000
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to a ``table`` of narrow rows, where null keys match null keys.
+
+    The table is counted, so it should be read from storage. A small one is
+    broadcast and the rows stay where they are. Beyond that both sides are
+    shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    small = table.count() <= BROADCAST_ROWS
+    named = table.withColumnsRenamed({k: f"__lookup_{k}" for k in keys})
+    matches = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__lookup_{k}")) for k in keys))
+    joined = rows.join(F.broadcast(named) if small else named, matches, how)
+    return joined.drop(*[f"__lookup_{k}" for k in keys])
