@@ -7,13 +7,22 @@ finding. Texts themselves are left out: sizes and checksums stand for them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinpages.llm.decontamination import find_overlaps
 from twinpages.llm.exact_dedup import exact_copies
+from twinpages.llm.license_scan import scan_licenses
+from twinpages.llm.line_dedup import without_repeated_lines
 from twinpages.llm.mixing import mix_sources
+from twinpages.llm.quality import quality_scores as score_quality
 from twinpages.llm.sharding import assign_shards
 from twinpages.llm.simhash import simhash_groups
+from twinpages.llm.token_files import token_positions, write_token_files
+from twinpages.llm.toxicity import toxicity, train_toxicity
+from twinpages.session import scratch_path
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -52,3 +61,50 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate component it belongs to."""
     groups = simhash_groups(table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _remainder(modulus: int):
+    """Fold of a document: checksum of its id as text, modulo ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document shares with a benchmark item, some changed words allowed."""
+    found = find_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    found = found.select("doc_id", F.inline("overlaps"))
+    return found.withColumn("similarity", F.col("matching_words") / F.col("n_words"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is held out from training."""
+    docs = table(spark, folder, "documents")
+    model = train_toxicity(docs, table(spark, folder, "labels"), _remainder(4) != 2)
+    scored = docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is held out from training."""
+    scored = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), _remainder(3) != 1)
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def orc_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to ORC files and list where each one stands in them."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    return token_positions(spark, path)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that lose lines because a run of lines repeats an earlier one, and what is left of them."""
+    cleaned = without_repeated_lines(table(spark, folder, "documents")).where(F.size("removed_lines") > 0)
+    left = F.when(F.col("text") == "", F.lit(0)).otherwise(F.size(F.split("text", "\n")))
+    return cleaned.select("doc_id", "removed_lines", left.alias("lines_left"), F.crc32("text").alias("text_crc32"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences found in every document."""
+    found = table(spark, folder, "documents").select("doc_id", scan_licenses(F.col("text")).alias("found"))
+    labels = [F.array_join(f"found.{c}", ",").alias(c) for c in ("base_labels", "labels")]
+    return found.select("doc_id", "found.n_words", "found.n_base", "found.first_word", "found.last_word", *labels, "found.score")
