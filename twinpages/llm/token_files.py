@@ -51,12 +51,8 @@ class WordEncoder:
         return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.recent) > REMEMBERED_WORDS // 2:
-            self.older, self.recent = self.recent, {}
         plain, other, marked = {}, [], []
         for word in words:
-            if word in self.recent:
-                continue
             if known := self.older.get(word):
                 self.recent[word] = known
                 continue
@@ -84,7 +80,9 @@ class WordEncoder:
         try:
             return b"".join(map(self.recent.__getitem__, words))
         except KeyError:
-            self._learn(set(words))
+            if len(self.recent) > REMEMBERED_WORDS // 2:
+                self.older, self.recent = self.recent, {}
+            self._learn(set(words).difference(self.recent))
             return b"".join(map(self.recent.__getitem__, words))
 
 
