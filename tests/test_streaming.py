@@ -51,7 +51,7 @@ def test_xml_stream_drops_repeated_elements_and_quarantines(spark, sf001, tmp_fo
 
     from twinpages.plans import tables
 
-    expected = sorted(tuple(r) for r in tables._xml_articles(spark, sf001).collect())
+    expected = sorted(tuple(r) for r in tables.xml_articles(spark, sf001).collect())
     assert sorted(tuple(r) for r in streamed_articles(spark, arts).collect()) == expected
     bad = sorted(tuple(r) for r in quarantined_elements(spark, quarantine).collect())
     assert bad == sorted(tuple(r) for r in tables.xml_corrupt_pages(spark, sf001).collect())

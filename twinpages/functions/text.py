@@ -13,26 +13,6 @@ MIN_TOKEN_LENGTH = 2
 # no-break, em, ideographic spaces and the rest).
 UNICODE_WHITESPACE_PATTERN = r"\p{IsWhite_Space}+"
 
-# Characters that may sit between a letter and a capital sigma without
-# hiding the end of the word (Unicode Case_Ignorable: marks, format
-# characters, modifiers and word-internal punctuation).
-_CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·‘’․‧"
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
-# A capital sigma at the end of a word lower-cases to the final form.
-FINAL_SIGMA_PATTERN = (
-    rf"(?<=[{_CASED}][{_CASE_IGNORABLE}]{{0,16}})Σ(?![{_CASE_IGNORABLE}]*[{_CASED}])"
-)
-
-
-def unicode_lower(text: Column) -> Column:
-    """Lower-case by the Unicode default full case mapping.
-
-    Spark's ``lower`` maps code point by code point; the one context-dependent
-    rule of the default mapping, final sigma, is applied first.
-    """
-    return F.lower(F.regexp_replace(text, FINAL_SIGMA_PATTERN, "ς"))
-
-
 def regex_tokens(
     text: Column,
     pattern: str = NON_WORD_PATTERN,
@@ -58,5 +38,5 @@ def whitespace_words(text: Column) -> Column:
 
     Null text gives null; empty or blank text gives an empty array.
     """
-    pieces = F.split(unicode_lower(text), UNICODE_WHITESPACE_PATTERN)
+    pieces = F.split(F.lower(text), UNICODE_WHITESPACE_PATTERN)
     return F.array_sort(F.array_distinct(F.array_remove(pieces, "")))

@@ -142,6 +142,18 @@ def sample_articles(
     raise ValueError(f"unknown sampling method {method!r}")
 
 
+def ingest_outcome(article_namespace: int = ARTICLE_NAMESPACE, min_text_len: int = MIN_TEXT_LENGTH) -> Column:
+    """The first ingest rule that a normalized page fails, or ``kept``."""
+    text = F.col("text")
+    return (
+        F.when(~is_in_namespace(F.col("ns"), article_namespace), "namespace")
+        .when(text.isNull(), "no_text")
+        .when(~has_min_length(text, min_text_len), "too_short")
+        .when(is_redirect_text(text), "redirect")
+        .otherwise("kept")
+    )
+
+
 def ingest_filter_report(
     pages: DataFrame,
     *,
@@ -149,16 +161,8 @@ def ingest_filter_report(
     min_text_len: int = MIN_TEXT_LENGTH,
 ) -> DataFrame:
     """Rows removed by each ingest rule, counted under the first rule they fail."""
-    rows = normalize_pages(pages)
-    text = F.col("text")
-    reason = (
-        F.when(~is_in_namespace(F.col("ns"), article_namespace), "namespace")
-        .when(text.isNull(), "no_text")
-        .when(F.length(F.trim(text)) < F.lit(min_text_len), "too_short")
-        .when(is_redirect_text(text), "redirect")
-        .otherwise("kept")
-    )
-    counts = rows.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("pages"))
+    reason = ingest_outcome(article_namespace, min_text_len)
+    counts = normalize_pages(pages).groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("pages"))
     spark = pages.sparkSession
     reasons = spark.createDataFrame([(r,) for r in FILTER_REASONS], "reason string")
     return (

@@ -111,25 +111,22 @@ def vocabulary_encode(
     vocab: DataFrame,
     id_cols: tuple[str, ...] = ("page_id", "title"),
     tokens_col: str = "tokens",
-    text_col: str = "text",
 ) -> DataFrame:
     """Each row's sorted distinct vocabulary ids, so set distances see no collisions.
 
     Rows without tokens keep an empty array; repeated rows stay repeated.
     """
-    key_cols = [c for c in (*id_cols, text_col) if c in tokenized.columns]
-    docs = with_multiplicity(tokenized.select(*key_cols, tokens_col), [*key_cols, tokens_col])
-    docs = docs.withColumn("__doc", F.monotonically_increasing_id()).checkpoint()
+    docs = tokenized.select(*id_cols, tokens_col).withColumn("__doc", F.monotonically_increasing_id()).checkpoint()
     exploded = docs.select("__doc", F.explode(F.array_distinct(F.col(tokens_col))).alias("token"))
     encoded = (
         shuffle_join(exploded, vocab, "token")
         .groupBy("__doc")
         .agg(F.array_sort(F.collect_list("token_id")).alias("token_ids"))
     )
-    out = shuffle_join(docs, encoded, "__doc", "left").withColumn(
+    out = shuffle_join(docs.select(*id_cols, "__doc"), encoded, "__doc", "left").withColumn(
         "token_ids", F.coalesce(F.col("token_ids"), F.array().cast("array<bigint>"))
     )
-    return restore_repeats(out.select(*id_cols, "token_ids", "__copies"))
+    return out.select(*id_cols, "token_ids")
 
 
 def encode_sets(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance, jaccard_similarity
 from twinpages.functions.text import whitespace_words
-from twinpages.operators.joins import shuffle_join
+from twinpages.operators.joins import join_lookup, shuffle_join
 
 SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 DEFAULT_TOP_K = 100
@@ -65,6 +65,12 @@ def _rows_of(rows: DataFrame, side: str, report_col: str, cols: list[str]) -> Da
     )
 
 
+def reported_articles(articles: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows of ``articles`` that a report names, kept before their texts are worked on."""
+    ids = reports.select(F.explode(F.array("page_a", "page_b")).alias("page_id")).where(F.col("page_id").isNotNull()).distinct()
+    return join_lookup(articles, ids, ["page_id"], "left_semi")
+
+
 def jaccard_scores(reports: DataFrame, featurized: DataFrame) -> DataFrame:
     """Hashed-set similarity and distance for each report and matched pair of article rows."""
     base = reports.where(F.col("page_b").isNotNull()).select("report_id", "page_a", "page_b")

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinpages.operators.joins import shuffle_join
+from twinpages.operators.joins import join_lookup, shuffle_join
 from twinpages.session import materialize
 
-# Members of one group handled by a single task when its pairs are expanded.
+# Rows of one group in a slice; tasks pair slices, not groups.
 SALT_SLICE_ROWS = 20_000
 
 
@@ -56,6 +56,25 @@ def collapse_sets(
     return keyed.drop(set_col), sets
 
 
+def hot_groups(rows: DataFrame, group_cols: list[str]) -> DataFrame | None:
+    """Groups of more than ``SALT_SLICE_ROWS`` rows with their number of slices; None if there are none.
+
+    The counts are partial sums, so no task sees a group's rows, and the list
+    has at most one row for every ``SALT_SLICE_ROWS`` rows of the table.
+    """
+    slices = F.ceil(F.count(F.lit(1)) / SALT_SLICE_ROWS).cast("int")
+    hot = materialize(rows.groupBy(*group_cols).agg(slices.alias("__slices")).where(F.col("__slices") > 1), "hot-groups")
+    return None if hot.isEmpty() else hot
+
+
+def with_slices(rows: DataFrame, hot: DataFrame | None, group_cols: list[str], member_cols: list[str]) -> DataFrame:
+    """``rows`` with ``__slices`` of their group and their own ``__slice``, given where they are read."""
+    if hot is None:
+        return rows.withColumns({"__slices": F.lit(1), "__slice": F.lit(0)})
+    sliced = join_lookup(rows, hot, group_cols, "left").withColumn("__slices", F.coalesce("__slices", F.lit(1)))
+    return sliced.withColumn("__slice", F.pmod(F.xxhash64(*member_cols), F.col("__slices")).cast("int"))
+
+
 def salted_group_pairs(
     rows: DataFrame,
     group_cols: list[str],
@@ -65,32 +84,33 @@ def salted_group_pairs(
 ) -> DataFrame:
     """Pairs of rows sharing ``group_cols``, with ``a.order_col < b.order_col``.
 
-    Each group of ``n`` rows is cut into ``k = ceil(n / SALT_SLICE_ROWS)``
-    slices: the left side is spread over the slices by a hash of the member,
-    the right side is copied to each slice, so a task pairs ``1/k`` of the
-    group with all of it and no task holds all pairs of a hot group. Group
-    sizes come from an aggregation on the group columns, which shares its
-    shuffle with the join back. ``condition(a_col, b_col)`` can add a filter
-    evaluated inside the join. Output columns are ``{c}_a`` and ``{c}_b``
-    for ``member_cols``.
+    Rows of a hot group are cut into slices before any shuffle on the group,
+    and the slices are joined two by two: a join key stands for two slices, so
+    it never brings more than ``2 * SALT_SLICE_ROWS`` rows together, about.
+    ``condition(a_col, b_col)`` can add a filter evaluated inside the join.
+    Output columns are ``{c}_a`` and ``{c}_b`` for ``member_cols``.
     """
-    sizes = rows.groupBy(*group_cols).agg(
-        F.ceil(F.count(F.lit(1)) / SALT_SLICE_ROWS).cast("int").alias("__slices")
-    ).where(F.col("__slices") > 0)
-    m = rows.select(*group_cols, *member_cols).join(sizes, group_cols)
-    slices = F.col("__slices").cast("long")
-    left = m.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in member_cols]), slices))
-    right = m.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    a = left.select(*group_cols, "__salt", *[F.col(c).alias(f"{c}_a") for c in member_cols])
-    b = right.select(*group_cols, "__salt", *[F.col(c).alias(f"{c}_b") for c in member_cols])
+    rows = materialize(rows.select(*group_cols, *member_cols), "group-rows")  # read three times
+    hot = hot_groups(rows, group_cols)
+    sliced = with_slices(rows, hot, group_cols, member_cols)
+    if hot is not None:
+        sliced = sliced.withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
+    else:
+        sliced = sliced.withColumn("__other", F.lit(0))
+    keys = [*group_cols, "__low", "__high"]
+    sliced = sliced.withColumns({"__low": F.least("__slice", "__other"), "__high": F.greatest("__slice", "__other")})
+    a = sliced.select(*keys, F.col("__slice").alias("__slice_a"), *[F.col(c).alias(f"{c}_a") for c in member_cols])
+    b = sliced.select(*keys, F.col("__slice").alias("__slice_b"), *[F.col(c).alias(f"{c}_b") for c in member_cols])
     cond = F.col(f"{order_col}_a") < F.col(f"{order_col}_b")
+    if hot is not None:
+        cond = cond & ((F.col("__low") == F.col("__high")) | (F.col("__slice_a") != F.col("__slice_b")))
     if condition is not None:
         cond = cond & condition(lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"))
-    return shuffle_join(a, b, [*group_cols, "__salt"]).where(cond).drop(*group_cols, "__salt")
+    return shuffle_join(a, b, keys).where(cond).drop(*keys, "__slice_a", "__slice_b")
 
 
 def within_set_pairs(keyed: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
-    """All member pairs inside each group of identical sets, ``id_a < id_b``, salted."""
+    """All member pairs inside each group of identical sets, ``id_a < id_b``, in slices."""
     return salted_group_pairs(keyed, ["set_key"], [id_col, *carry], id_col)
 
 
@@ -104,14 +124,22 @@ def across_set_pairs(
     """Member pairs of each set pair ``(key_a, key_b)``, oriented so ``id_a < id_b``.
 
     Members with equal ids never pair. ``payload`` columns of ``set_pairs``
-    (such as the distance) are carried to every member pair.
+    (such as the distance) are carried to every member pair. Members are
+    gathered by slices of their group, and each pair of slices is expanded by
+    itself, so two large groups that are close to each other spread over as
+    many tasks as their slices have pairs.
     """
     cols = [id_col, *carry]
-    x = keyed.select(F.col("set_key").alias("key_a"), *[F.col(c).alias(f"{c}_x") for c in cols])
-    y = keyed.select(F.col("set_key").alias("key_b"), *[F.col(c).alias(f"{c}_y") for c in cols])
-    joined = shuffle_join(shuffle_join(set_pairs.select("key_a", "key_b", *payload), x, "key_a"), y, "key_b")
-    x_first = F.col(f"{id_col}_x") < F.col(f"{id_col}_y")
+    sliced = with_slices(keyed.select("set_key", *cols), hot_groups(keyed, ["set_key"]), ["set_key"], cols)
+    gathered = sliced.groupBy("set_key", "__slice").agg(F.collect_list(F.struct(*cols)).alias("members"))
+    x = gathered.select(F.col("set_key").alias("key_a"), F.col("__slice").alias("slice_a"), F.col("members").alias("members_x"))
+    y = gathered.select(F.col("set_key").alias("key_b"), F.col("__slice").alias("slice_b"), F.col("members").alias("members_y"))
+    slices = shuffle_join(shuffle_join(set_pairs.select("key_a", "key_b", *payload), x, "key_a"), y, "key_b")
+    spread = slices.repartition("key_a", "key_b", "slice_a", "slice_b")
+    one_side = spread.select(F.explode("members_x").alias("x"), "members_y", *payload)
+    joined = one_side.select("x", F.explode("members_y").alias("y"), *payload)
+    x_first = F.col(f"x.{id_col}") < F.col(f"y.{id_col}")
     oriented = [
-        F.when(x_first, F.col(f"{c}_x")).otherwise(F.col(f"{c}_y")).alias(f"{c}_a") for c in cols
-    ] + [F.when(x_first, F.col(f"{c}_y")).otherwise(F.col(f"{c}_x")).alias(f"{c}_b") for c in cols]
-    return joined.where(F.col(f"{id_col}_x") != F.col(f"{id_col}_y")).select(*oriented, *payload)
+        F.when(x_first, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")).alias(f"{c}_a") for c in cols
+    ] + [F.when(x_first, F.col(f"y.{c}")).otherwise(F.col(f"x.{c}")).alias(f"{c}_b") for c in cols]
+    return joined.where(F.col(f"x.{id_col}") != F.col(f"y.{id_col}")).select(*oriented, *payload)

@@ -34,15 +34,15 @@ class LshSettings:
     """Parameters of the LSH join.
 
     ``num_hash_tables`` is the number of bands; each band's bucket combines
-    ``rows_per_band`` MinHash values. One row per band matches Spark ML's
-    ``MinHashLSH``; more rows per band (with more bands) make buckets more
-    selective, which keeps the candidate count near the output size on big
+    ``rows_per_band`` MinHash values. With 20 bands of 4 values, two articles
+    at similarity 0.7 miss each other in 0.4% of cases, and unrelated articles
+    rarely share a bucket, so candidates stay near the output size on big
     corpora. ``lsh_band_tuning`` measures the trade-off on a given corpus.
     """
 
     threshold: float = DEFAULT_THRESHOLD
-    num_hash_tables: int = 5
-    rows_per_band: int = 1
+    num_hash_tables: int = 20
+    rows_per_band: int = 4
     num_features: int = DEFAULT_NUM_FEATURES
     seed: int = DEFAULT_SEED
 
@@ -50,6 +50,10 @@ class LshSettings:
         return coefficients_for(self.num_hash_tables * self.rows_per_band, self.seed)
 
 
+#: The classic join: one bucket for each of five fixed hash functions.
+FIVE_TABLES = LshSettings(num_hash_tables=5, rows_per_band=1)
+
+
 def prepare_articles(
     articles: DataFrame,
     sample_fraction: float = 1.0,
@@ -155,7 +159,6 @@ def exact_hashed_pairs(
         inclusive=inclusive,
         id_col="page_id",
         set_col="features",
-        element_domain=num_features,
         include_empty=include_empty,
     )
 
@@ -203,7 +206,7 @@ def duplicate_groups(
         "page_id", "features"
     )
     keyed, sets = collapse_sets(members, "features")
-    across = exact_set_pairs(sets, threshold, inclusive=False, element_domain=num_features)
+    across = exact_set_pairs(sets, threshold, inclusive=False)
     reps = keyed.groupBy("set_key").agg(F.min("page_id").alias("rep"))
     star = shuffle_join(keyed, reps, "set_key").select(F.col("page_id").alias("src"), F.col("rep").alias("dst"))
     ra = reps.select(F.col("set_key").alias("key_a"), F.col("rep").alias("src"))
@@ -235,7 +238,8 @@ def draft_copies(
     """
     rows = normalize_pages(pages).where(F.col("ns").isin(ARTICLE_NAMESPACE, draft_namespace))
     rows = text_length_filter(rows).transform(redirect_filter)
-    feat = featurize(rows.dropDuplicates(["page_id", "title", "ns", "text"]), settings.num_features)
+    feat = featurize(rows, settings.num_features).select("page_id", "title", "ns", "features")
+    feat = feat.dropDuplicates(["page_id", "title", "ns", "features"])
     pairs = lsh_similarity_join(
         feat,
         settings.threshold,

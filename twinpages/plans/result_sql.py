@@ -218,16 +218,6 @@ positions AS (
 SELECT j::INTEGER AS hash_table, signature[j] AS bucket, count(*)::BIGINT AS articles
 FROM positions GROUP BY j, signature[j] HAVING count(*) >= 2"""
 
-LSH_CANDIDATE_PAIRS_SQL = f"""WITH {_featurized(DISTINCT_ROWS_CTES)},
-{_SIGNED}
-SELECT least(x.page_id, y.page_id) AS page_id_a, greatest(x.page_id, y.page_id) AS page_id_b,
-       max(length(list_filter(range(1, 6), lambda j: x.signature[j] = y.signature[j])))::INTEGER
-         AS tables_matched
-FROM signed x JOIN signed y ON x.rid < y.rid AND x.page_id <> y.page_id
-WHERE x.signature IS NOT NULL AND y.signature IS NOT NULL
-  AND list_bool_or(list_transform(range(1, 6), lambda j: x.signature[j] = y.signature[j]))
-GROUP BY 1, 2"""
-
 LSH_SIMILARITY_JOIN_SQL = f"WITH {_LSH_PAIRS} SELECT * FROM lsh_pairs"
 
 PAIR_KEYS_SQL = f"WITH {_LSH_PAIRS} SELECT DISTINCT page_id_a, page_id_b FROM lsh_pairs"
@@ -243,12 +233,6 @@ SELECT (row_number() OVER (ORDER BY jaccardDist, page_id_a, page_id_b, title_a N
 FROM lsh_pairs
 ORDER BY rank LIMIT 100"""
 
-PAIRS_CSV_EXPORT_SQL = f"""WITH {_LSH_PAIRS}
-SELECT (row_number() OVER (ORDER BY jaccardDist, page_id_a, page_id_b, title_a NULLS FIRST,
-        title_b NULLS FIRST))::INTEGER AS row_no,
-       page_id_a, title_a, page_id_b, title_b, jaccardDist
-FROM lsh_pairs"""
-
 EXACT_HASHED_JOIN_SQL = f"WITH {_EXACT_HASHED} SELECT page_id_a, page_id_b, jaccardDist FROM exact_pairs"
 
 EXACT_SIMILARITY_JOIN_SQL = f"""WITH {DISTINCT_ROWS_CTES},
@@ -418,14 +402,12 @@ def result_sql_by_job() -> dict[str, str]:
         "vocabulary": VOCABULARY_SQL,
         "vocabulary_encode": VOCABULARY_ENCODE_SQL,
         "lsh_bucket_sizes": LSH_BUCKET_SIZES_SQL,
-        "lsh_candidate_pairs": LSH_CANDIDATE_PAIRS_SQL,
         "lsh_similarity_join": LSH_SIMILARITY_JOIN_SQL,
         "find_near_duplicates": LSH_SIMILARITY_JOIN_SQL,
         "pairs_parquet_roundtrip": LSH_SIMILARITY_JOIN_SQL,
         "pair_keys": PAIR_KEYS_SQL,
         "pair_summary": PAIR_SUMMARY_SQL,
         "closest_pairs": CLOSEST_PAIRS_SQL,
-        "pairs_csv_export": PAIRS_CSV_EXPORT_SQL,
         "exact_hashed_join": EXACT_HASHED_JOIN_SQL,
         "exact_similarity_join": EXACT_SIMILARITY_JOIN_SQL,
         "lsh_missed_pairs": LSH_MISSED_PAIRS_SQL,

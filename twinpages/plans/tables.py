@@ -23,14 +23,13 @@ from twinpages.operators.features import (
     vocabulary_encode as encode_with_vocabulary,
     with_tokens,
 )
-from twinpages.operators.lsh import bucket_sizes, candidate_pairs, signatures
+from twinpages.operators.lsh import bucket_sizes, signatures
 from twinpages.plans import evaluation as ev
 from twinpages.plans import near_duplicates as nd
-from twinpages.session import scratch_path
+from twinpages.plans.ingest import store_articles
+from twinpages.session import materialize, scratch_path
 from twinpages.sources import dump_xml, metrics
 from twinpages.sources.pair_files import (
-    export_pairs_csv,
-    read_pairs_csv,
     read_pairs_parquet,
     write_json_record,
     write_pairs_parquet,
@@ -134,14 +133,10 @@ def lsh_bucket_sizes(spark, tables_dir):
     return bucket_sizes(signatures(_featurized_rows(spark, tables_dir)))
 
 
-def lsh_candidate_pairs(spark, tables_dir):
-    return candidate_pairs(signatures(_featurized(spark, tables_dir)))
-
-
 # Similarity joins.
 
 def lsh_similarity_join(spark, tables_dir):
-    return nd.lsh_pairs(_featurized(spark, tables_dir))
+    return _lsh_pairs(spark, tables_dir)
 
 
 def exact_hashed_join(spark, tables_dir):
@@ -174,25 +169,21 @@ def find_near_duplicates_sampled(spark, tables_dir):
     return read_pairs_parquet(spark, output)
 
 
-def _xml_articles(spark, tables_dir):
-    parsed = dump_xml.scan_page_table(read_table(spark, tables_dir, "page_xml"))
-    return art.pages_to_articles(dump_xml.well_formed_pages(parsed))
-
-
 def xml_articles(spark, tables_dir):
+    """Write the article table and the quarantine of malformed elements; return the articles."""
+    elements = dump_xml.distinct_elements(read_table(spark, tables_dir, "page_xml")).select("shard", "offset", "xml")
     output = scratch_path(spark, "xml-articles")
-    _xml_articles(spark, tables_dir).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    return store_articles(elements, f"{output}/articles", f"{output}/quarantine", ("shard", "offset"))[0]
 
 
 def find_near_duplicates_xml(spark, tables_dir):
     output = scratch_path(spark, "near-duplicates-xml")
-    write_pairs_parquet(nd.find_near_duplicates(_xml_articles(spark, tables_dir)), output)
+    write_pairs_parquet(nd.find_near_duplicates(xml_articles(spark, tables_dir)), output)
     return read_pairs_parquet(spark, output)
 
 
 def combined_sources_near_duplicates(spark, tables_dir):
-    both = _articles(spark, tables_dir).unionByName(_xml_articles(spark, tables_dir))
+    both = _articles(spark, tables_dir).unionByName(xml_articles(spark, tables_dir))
     return nd.find_near_duplicates(both)
 
 
@@ -218,16 +209,8 @@ def accuracy_evaluation(spark, tables_dir):
     return record
 
 
-def accuracy_evaluation_sampled(spark, tables_dir):
-    record = ev.accuracy_evaluation(
-        _articles(spark, tables_dir), sample_fraction=0.05, max_docs_bruteforce=5000
-    )
-    write_json_record(record, scratch_path(spark, "accuracy-sampled"))
-    return record
-
-
 def run_profile(spark, tables_dir):
-    return ev.run_profile(_pages(spark, tables_dir))[0]
+    return ev.run_profile(_pages(spark, tables_dir))
 
 
 def scaling_study(spark, tables_dir):
@@ -238,7 +221,8 @@ def scaling_study(spark, tables_dir):
 
 
 def lsh_missed_pairs(spark, tables_dir):
-    return ev.lsh_missed_pairs(_featurized(spark, tables_dir))
+    featurized = materialize(_featurized(spark, tables_dir), "features")
+    return ev.lsh_missed_pairs(featurized, nd.FIVE_TABLES)
 
 
 def lsh_parameter_sweep(spark, tables_dir):
@@ -250,7 +234,7 @@ def hashing_width_effect(spark, tables_dir):
 
 
 def lsh_recall_by_similarity(spark, tables_dir):
-    return ev.lsh_recall_by_similarity(_featurized(spark, tables_dir))
+    return ev.lsh_recall_by_similarity(materialize(_featurized(spark, tables_dir), "features"))
 
 
 def lsh_band_tuning(spark, tables_dir):
@@ -260,7 +244,7 @@ def lsh_band_tuning(spark, tables_dir):
 # Pair reports.
 
 def _lsh_pairs(spark, tables_dir):
-    return nd.lsh_pairs(_featurized(spark, tables_dir))
+    return nd.lsh_pairs(_featurized(spark, tables_dir), nd.FIVE_TABLES)
 
 
 def pair_keys(spark, tables_dir):
@@ -275,11 +259,6 @@ def closest_pairs(spark, tables_dir):
     return prs.closest_pairs(_lsh_pairs(spark, tables_dir))
 
 
-def pairs_csv_export(spark, tables_dir):
-    path = export_pairs_csv(_lsh_pairs(spark, tables_dir), scratch_path(spark, "pairs-csv"))
-    return read_pairs_csv(spark, path)
-
-
 def pairs_parquet_roundtrip(spark, tables_dir):
     output = scratch_path(spark, "pairs-parquet")
     write_pairs_parquet(_lsh_pairs(spark, tables_dir), output, num_files=4)
@@ -290,6 +269,10 @@ def _reports(spark, tables_dir):
     return read_table(spark, tables_dir, "dup_reports")
 
 
+def _reported_articles(spark, tables_dir):
+    return prs.reported_articles(_articles(spark, tables_dir), _reports(spark, tables_dir))
+
+
 def canonical_pairs(spark, tables_dir):
     return prs.canonical_pairs(_reports(spark, tables_dir), _pages(spark, tables_dir))
 
@@ -305,17 +288,17 @@ def precision_recall_f1(spark, tables_dir):
 
 
 def jaccard_scores(spark, tables_dir):
-    return prs.jaccard_scores(_reports(spark, tables_dir), _featurized_rows(spark, tables_dir))
+    return prs.jaccard_scores(_reports(spark, tables_dir), nd.featurized_rows(_reported_articles(spark, tables_dir)))
 
 
 def pair_overlap(spark, tables_dir):
-    distinct = art.distinct_articles(_articles(spark, tables_dir))
+    distinct = art.distinct_articles(_reported_articles(spark, tables_dir))
     return prs.pair_overlap(_reports(spark, tables_dir), distinct)
 
 
 def report_verification(spark, tables_dir):
     return prs.report_verification(
-        _reports(spark, tables_dir), _pages(spark, tables_dir), _featurized(spark, tables_dir)
+        _reports(spark, tables_dir), _pages(spark, tables_dir), nd.featurized_distinct(_reported_articles(spark, tables_dir))
     )
 
 

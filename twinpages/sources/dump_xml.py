@@ -20,10 +20,7 @@ PAGE_START = r"(?<![ \t])(?=[ \t]*<page>)"
 
 # Everything is read as text and cast afterwards, so a bad number is a null
 # field rather than a corrupt page.
-RAW_PAGE_SCHEMA = (
-    "id string, title string, ns string, "
-    "revision array<struct<id: string, text: string>>, corrupt_record string"
-)
+PAGE_FIELDS = "id: string, title: string, ns: string, revision: array<struct<id: string, text: string>>"
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "corrupt_record",
@@ -37,10 +34,18 @@ def parse_page_elements(elements: DataFrame, xml_col: str = "xml") -> DataFrame:
 
     ``revision`` lists ``(id, text)`` per ``<revision>`` in document order;
     an empty ``<text>`` element gives ''. A row that is not well-formed XML
-    keeps only ``corrupt_record`` (the raw element).
+    keeps only ``corrupt_record`` (the raw element). That includes a row with
+    anything after the element's end: the parser stops at the end of the
+    first element, so each row is parsed inside a wrapper element, which such
+    a rest breaks or leaves as text.
     """
-    parsed = F.from_xml(F.col(xml_col), RAW_PAGE_SCHEMA, XML_OPTIONS)
-    corrupt = parsed["corrupt_record"].isNotNull()
+    wrapped = F.from_xml(
+        F.concat(F.lit("<element>"), F.col(xml_col), F.lit("</element>")), f"page struct<{PAGE_FIELDS}>, corrupt_record string", XML_OPTIONS
+    )
+    parsed = wrapped["page"]
+    corrupt = F.col(xml_col).isNotNull() & (
+        wrapped["corrupt_record"].isNotNull() | parsed.isNull() | ~F.col(xml_col).rlike(r"</page>\s*$")
+    )
 
     def unless_corrupt(c):
         return F.when(~corrupt, c)
@@ -55,7 +60,7 @@ def parse_page_elements(elements: DataFrame, xml_col: str = "xml") -> DataFrame:
         unless_corrupt(parsed["title"]).alias("title"),
         unless_corrupt(parsed["ns"].try_cast("int")).alias("ns"),
         unless_corrupt(revision).alias("revision"),
-        parsed["corrupt_record"].alias("corrupt_record"),
+        F.when(corrupt, F.col(xml_col)).alias("corrupt_record"),
     )
 
 
@@ -103,3 +108,16 @@ def read_page_elements(spark: SparkSession, path: str) -> DataFrame:
 def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
     """Page rows (``id, title, ns, revision, corrupt_record``) of dump files."""
     return parse_page_elements(read_page_elements(spark, path)).select(*PAGE_COLUMNS)
+
+
+def read_whole_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``file, xml``: each page of the dump files under ``path``, and one row with a null ``xml`` for each file.
+
+    A page runs from ``<page>`` to before the next ``<page>`` or the end of the
+    dump, so a page cut off before its end, or with something after it, is
+    whole here and fails to parse by itself.
+    """
+    raw = spark.read.option("lineSep", PAGE_OPEN).text(path).select(F.input_file_name().alias("file"), "value")
+    header = F.col("value").rlike(r"^\s*(<\?xml|<mediawiki)")
+    body = F.regexp_replace("value", r"\s*(</mediawiki>\s*)?$", "")
+    return raw.select("file", F.when(~header, F.concat(F.lit(PAGE_OPEN), body)).alias("xml"))

@@ -28,8 +28,15 @@ JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def _keys(body_col: str = "body"):
-    """Top-level keys of a body holding one JSON object; null for anything else."""
-    return F.json_object_keys(F.col(body_col))
+    """Top-level keys of a body holding one JSON object; null for anything else.
+
+    Spark's JSON functions stop at the end of the first value and accept
+    single quotes. As the only element of a strict array, the body has to be
+    one value from end to end.
+    """
+    body = F.col(body_col)
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.json_object_keys(body))
 
 
 def unreadable_metrics(run_metrics: DataFrame) -> DataFrame:
