@@ -9,6 +9,7 @@ priority, is suppressed; what remains names the licences.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,9 +33,17 @@ FINDINGS = (
 def suppress(found: list[tuple[int, int, int, Rule]]) -> list[tuple[int, int, int, Rule]]:
     """Finds ``(start, end, order, rule)`` that don't lie within one of higher priority, or of equal priority and greater length or earlier order."""
     stands: list[tuple[int, int, int, Rule]] = []
+    # Limits of the finds that stand and lie within no other: both lists ascend, so a text with thousands of finds takes no pairwise search.
+    starts: list[int] = []
+    ends: list[int] = []
     for find in sorted(found, key=lambda f: (-f[3].priority, f[0] - f[1], f[2])):
-        if not any(s <= find[0] and find[1] <= e for s, e, _, _ in stands):
-            stands.append(find)
+        start, end = find[:2]
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        stands.append(find)
+        inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+        starts[inside], ends[inside] = [start], [end]
     return stands
 
 
