@@ -3,8 +3,8 @@
 A window is the shortest stretch of lines from some line on that holds a given
 number of words. The line with the smallest hash in each window is its
 fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so any two
-runs of that length have fingerprints in common. Fingerprints seen at one
-place only are dropped at once, and with them most of the corpus. The windows
+runs of that length have fingerprints in common. Fingerprints whose line is
+selected at one place only are dropped, and with them most windows. The windows
 around the others are joined on their content with the first place where it
 stands. Windows reach right from each line and left from each line, which
 extends a match to both ends of the repeated run. No two places are paired
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinpages.operators.joins import join_lookup
+from twinpages.operators.joins import join_lookup, shuffle_join
 from twinpages.session import materialize
 
 #: Shortest repeated run that is removed, in words.
@@ -41,25 +41,32 @@ def _lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 
 
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """Windows to the right and to the left of each line: first and last line, fingerprint and content hash."""
+    """Windows to the right and to the left of each line: first and last line, fingerprint, its ``spot`` in the corpus and a content hash."""
     document = Window.partitionBy(*_PLACE)
-    frames = {
-        "right": document.orderBy("before").rangeBetween(Window.currentRow, min_words - 1),
-        "left": document.orderBy("after").rangeBetween(-(min_words - 1), Window.currentRow),
+    # A left window that falls short without its last line is the right window of its first line, and is left out.
+    sides = {
+        "right": (document.orderBy("before").rangeBetween(Window.currentRow, min_words - 1), F.lit(0)),
+        "left": (document.orderBy("after").rangeBetween(-(min_words - 1), Window.currentRow), F.col("words")),
     }
-    sides = [
+    windows = [
         F.struct(
             F.min("line").over(frame).alias("start"),
             F.max("line").over(frame).alias("end"),
-            F.min("hash").over(frame).alias("fingerprint"),
+            F.min(F.struct("hash", "line")).over(frame).alias("lowest"),
             F.collect_list("hash").over(frame).alias("content"),
-            (F.max("after").over(frame) - F.min("before").over(frame)).alias("n_words"),
+            (F.max("after").over(frame) - F.min("before").over(frame) - spare).alias("n_words"),
         ).alias(side)
-        for side, frame in frames.items()
+        for side, (frame, spare) in sides.items()
     ]
-    windows = lines.select(*_PLACE, *sides).select(*_PLACE, F.inline(F.array("right", "left")))
-    content = [F.xxhash64("content").alias("content_a"), F.xxhash64(F.lit(7), "content").alias("content_b")]
-    return windows.where(F.col("n_words") >= min_words).select(*_PLACE, "start", "end", "fingerprint", *content)
+    rows = lines.select(*_PLACE, *windows).select(*_PLACE, F.inline(F.array("right", "left")))
+    return rows.where(F.col("n_words") >= min_words).select(
+        *_PLACE,
+        "start",
+        "end",
+        F.col("lowest.hash").alias("fingerprint"),
+        F.xxhash64(*_PLACE, "lowest.line").alias("spot"),
+        F.xxhash64("content").alias("content"),
+    )
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -68,14 +75,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: st
     The order of the corpus is that of ids, then of lines; null ids come first.
     """
     windows = materialize(_windows(_lines(docs, text_col, id_col), min_words), "line-windows")
-    places = windows.select("fingerprint", *_PLACE, "start", "end").groupBy("fingerprint")
-    shared = places.agg(F.count(F.lit(1)).alias("places")).where(F.col("places") > 1).select("fingerprint")
-    candidates = join_lookup(windows, materialize(shared, "line-fingerprints"), ["fingerprint"], "left_semi")
+    spots = windows.groupBy("fingerprint").agg(F.min("spot").alias("low"), F.max("spot").alias("high"))
+    shared = spots.where(F.col("low") < F.col("high")).select("fingerprint")
+    # What repeats grows with the corpus, so these joins shuffle at every size; adaptive execution splits hot keys.
+    candidates = shuffle_join(windows.drop("spot"), shared, "fingerprint", "left_semi")
+    candidates = materialize(candidates, "line-candidates")
     place = F.struct(*_PLACE, "start")
-    content = ["content_a", "content_b"]
+    content = ["fingerprint", "content"]
     first = candidates.groupBy(*content).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = materialize(first.where(F.col("first") < F.col("last")).drop("last"), "line-first-places")
-    later = join_lookup(candidates, first, content).where(place > F.col("first"))
+    later = shuffle_join(candidates, first, content).where(place > F.col("first"))
     removed = later.select(*_PLACE, F.explode(F.sequence("start", "end")).alias("line")).distinct()
     return removed.groupBy(*_PLACE).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
 
