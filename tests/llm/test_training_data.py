@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -112,6 +113,22 @@ def test_overlaps_tolerate_changed_words_and_spare_clean_text(spark, docs):
     assert without_benchmark_passages(both, benchmark).count() == docs.count()
 
 
+def test_every_passage_that_is_similar_enough_is_found(spark):
+    """All ways to change up to a fifth of 10 to 19 words, and every fifth word of a long passage."""
+    lengths = [*range(10, 20), 59]
+    items = {n: sentence(700 + n, n).split() for n in lengths}
+    changes = [(n, places) for n in lengths[:-1] for k in range(n // 5 + 1) for places in combinations(range(n), k)]
+    changes.append((59, tuple(range(4, 59, 5))))
+    texts = [" ".join("zzz" if i in places else word for i, word in enumerate(items[n])) for n, places in changes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id int, text string")
+    found = {(r.doc_id, o.item_id): o for r in find_overlaps(docs, benchmark).collect() for o in r.overlaps}
+    for i, (n, places) in enumerate(changes):
+        overlap = found[i, n]
+        assert overlap.matching_words == n - len(places)
+        assert 10 <= overlap.n_words <= n and overlap.matching_words >= 0.8 * overlap.n_words
+
+
 def test_later_runs_of_lines_are_removed_whole(spark):
     long, tail = sentence(600, 60), sentence(601, 5)
     texts = [f"a\n{long}\n{tail}\nb", f"c\n{tail}\nd", f"{long}\n{tail}\ne", None, ""]

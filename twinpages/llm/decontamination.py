@@ -4,12 +4,13 @@ A seed is a fixed mask over consecutive words, such as ``1101101``: only the
 words under a 1 are hashed, so a changed word under a 0 doesn't matter (Ma,
 Tromp and Li, "PatternHunter", 2002). Where a document and a benchmark item
 have a seed hash in common, they are aligned there and compared word by word,
-and the longest stretch in which most words agree is reported.
+and the longest stretch in which enough words agree is reported.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from twinpages.llm.words import ALPHANUMERIC, hash_words, mix, pieces, split_words
 
-MASKS = ("11111", "1101101", "10110011", "1100100101")
+#: Every stretch of ``MIN_WORDS`` or more with ``MIN_SIMILARITY`` has a place where one of these masks meets agreeing words only.
+MASKS = ("11111", "111011", "11010011")
 #: Shortest overlap that counts, in words.
 MIN_WORDS = 10
 #: Least share of agreeing words in an overlap.
 MIN_SIMILARITY = 0.8
+_SHARE = Fraction(str(MIN_SIMILARITY))
 #: Benchmark words sent to the executors at a time; a larger benchmark is searched in several blocks.
 BLOCK_WORDS = 1_000_000
 
@@ -91,17 +94,24 @@ class SeedIndex:
 
 
 def longest_overlap(same: np.ndarray) -> tuple[int, int] | None:
-    """Limits of the stretch in which agreeing words outweigh differing ones most, if it is long enough.
+    """Limits of the longest stretch of ``MIN_WORDS`` or more that is at least ``MIN_SIMILARITY`` similar.
 
-    A differing word cancels as many agreeing ones as ``MIN_SIMILARITY``
-    allows for it, so the stretch is always at least that similar.
+    Differing words at its ends are left off, as long as ``MIN_WORDS`` remain.
     """
-    gains = np.where(same, 1.0, -MIN_SIMILARITY / (1 - MIN_SIMILARITY))
-    sums = np.concatenate([[0.0], np.cumsum(gains)])
-    lowest = np.minimum.accumulate(sums)
-    stop = int(np.argmax(sums - lowest))
-    start = int(np.flatnonzero(sums[: stop + 1] == lowest[stop])[-1])
-    return (start, stop) if stop - start >= MIN_WORDS else None
+    differing, agreeing = _SHARE.numerator, _SHARE.denominator - _SHARE.numerator
+    if np.count_nonzero(same) < _SHARE * MIN_WORDS:
+        return None
+    # A stretch is similar enough if the sum at its stop is no lower than at its start.
+    sums = np.concatenate([[0], np.cumsum(np.where(same, agreeing, -differing))])
+    highest_after = np.maximum.accumulate(sums[::-1])
+    stops = len(same) - np.searchsorted(highest_after, sums)
+    start = int(np.argmax(stops - np.arange(len(sums))))
+    stop = int(stops[start])
+    if stop - start < MIN_WORDS:
+        return None
+    agree = np.flatnonzero(same[start:stop]) + start
+    stop = max(int(agree[-1]) + 1, start + MIN_WORDS)
+    return min(int(agree[0]), stop - MIN_WORDS), stop
 
 
 def _search(index: SeedIndex):
