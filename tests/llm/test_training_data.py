@@ -6,13 +6,15 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from twinpages.llm.decontamination import find_overlaps, without_benchmark_passages
 from twinpages.llm.exact_dedup import exact_copies
-from twinpages.llm.license_scan import scan_licenses
+from twinpages.llm.license_rules import Rule, all_rules
+from twinpages.llm.license_scan import LicenseScanner, scan_licenses
 from twinpages.llm.line_dedup import without_repeated_lines
 from twinpages.llm.mixing import mix_sources, repeat_copies
 from twinpages.llm.quality import quality_scores
@@ -145,6 +147,46 @@ def test_licence_names_and_suppression(spark):
     assert got[1] == (3, 0, None, None, [], []) and got[2] == (0, 0, None, None, [], [])
 
 
+def phrases(pattern: str) -> list[str]:
+    """What a rule's pattern accepts: every choice of alternatives, optional parts and spellings, one digit for all."""
+
+    def choices(at: int) -> tuple[list[str], int]:
+        done, line = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, line, at = done + line, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choices(at + 3)
+            elif pattern[at] == "[":
+                part, at = list(pattern[at + 1 : pattern.index("]", at)]), pattern.index("]", at)
+            elif pattern.startswith(r"\d", at):
+                part, at = ["3"], at + 1
+            elif pattern.startswith(".{1,90}?", at):
+                part, at = [" as in "], at + 7
+            else:
+                part = [pattern[at]]
+            at += 1
+            if pattern[at : at + 1] == "?":
+                part, at = ["", *part], at + 1
+            line = [a + b for a in line for b in part]
+        return done + line, at
+
+    return choices(0)[0]
+
+
+def test_licence_rules_find_all_that_their_patterns_accept():
+    missed = []
+    # Finds nothing; the scanner maps spellings of these keywords, so some rule must have them.
+    spellings = Rule("none", ("license", "licensed", "licenses"), "(?!)", 0, 0.0)
+    for rule in all_rules():
+        accepted = phrases(rule.pattern)
+        assert all(re.fullmatch(rule.pattern, phrase) for phrase in accepted)
+        found = LicenseScanner([rule, spellings]).scan(pa.array(accepted))
+        missed += [(rule.label, phrase) for phrase, row in zip(accepted, found, strict=True) if not row["detections"]]
+    assert missed == []
+
+
 def test_classifiers_on_held_out_documents(spark):
     rows = []
     for i in range(400):

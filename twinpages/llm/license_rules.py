@@ -2,7 +2,8 @@
 
 Patterns are regular expressions over a text's words: lower case, one space
 between words, no punctuation, so "Apache-2.0" reads ``apache 2 0``. A rule is
-tried only on texts that have all its keywords.
+tried only on texts that have all its keywords, so each alternative of its
+pattern must contain them all.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ unlicense; unlicense; (?:the )?unlicense; unlicense
 wtfpl; wtfpl; wtfpl(?: version 2)?; wtfpl
 0bsd; bsd zero; (?:zero clause bsd|bsd zero clause)(?: licen[sc]e)?; 0bsd
 bsd; bsd license; bsd(?: style| type)? licen[sc]e; -
-bsd-2-clause; bsd clause; (?:2|two) clause bsd|(?:simplified|freebsd) bsd licen[sc]e|bsd 2 clause(?: licen[sc]e)?; bsd 2 clause
-bsd-3-clause; bsd clause; (?:3|three) clause bsd|(?:new|modified|revised) bsd licen[sc]e|bsd 3 clause(?: licen[sc]e)?; bsd 3 clause
-bsd-4-clause; bsd clause; (?:4|four) clause bsd|original bsd licen[sc]e|bsd 4 clause(?: licen[sc]e)?; bsd 4 clause
+bsd-2-clause; bsd; (?:2|two) clause bsd|(?:simplified|freebsd) bsd licen[sc]e|bsd 2 clause(?: licen[sc]e)?; bsd 2 clause
+bsd-3-clause; bsd; (?:3|three) clause bsd|(?:new|modified|revised) bsd licen[sc]e|bsd 3 clause(?: licen[sc]e)?; bsd 3 clause
+bsd-4-clause; bsd; (?:4|four) clause bsd|original bsd licen[sc]e|bsd 4 clause(?: licen[sc]e)?; bsd 4 clause
 apache; apache license; apache(?: software)? licen[sc]e; -
 apache-1.1; apache license; apache(?: software)? licen[sc]e(?: version)? 1 1; apache 1 1
-apache-2.0; apache license; apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?|apache licen[sc]e v2(?: 0)?; apache 2 0
+apache-2.0; apache; apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?|apache licen[sc]e v2(?: 0)?; apache 2 0
 gpl; gpl; (?:gnu )?gpl; -
 gpl; general public license; (?:gnu )?general public licen[sc]e; -
 gpl-1.0; general public license; (?:gnu )?general public licen[sc]e version 1; gpl 1 0
@@ -82,7 +83,8 @@ pddl-1.0; domain dedication license; public domain dedication and licen[sc]e; pd
 cc0-1.0; cc0; cc0(?: 1 0)?(?: universal)?; cc0 1 0
 cc0-1.0; creative commons zero; creative commons zero(?: v)?(?: 1 0)?; -
 cc; creative commons; creative commons(?: public)?(?: licen[sc]e)?; -
-openrail; openrail; (?:creativeml |bigscience )?open ?rail(?: m)?(?: licen[sc]e)?; openrail
+openrail; openrail; (?:creativeml |bigscience )?openrail(?: m)?(?: licen[sc]e)?; openrail
+openrail; open rail; (?:creativeml |bigscience )?open rail(?: m)?(?: licen[sc]e)?; -
 llama; llama license; llama(?: \d)?(?: \d)? community licen[sc]e(?: agreement)?; -
 """
 
@@ -124,8 +126,9 @@ ofl-1.1; font licensed; this font software is licen[sc]ed under the sil open fon
 proprietary; rights reserved; all rights reserved
 proprietary; confidential proprietary; (?:confidential and proprietary|proprietary and confidential)
 proprietary; unauthorized copying; unauthorized copying of this (?:file|software|document)(?: via any medium)? is strictly prohibited
-proprietary; written permission; no part of this (?:publication|book|work|document) may be reproduced
-non-commercial; commercial; for non ?commercial use only|not for commercial use
+proprietary; part reproduced; no part of this (?:publication|book|work|document) may be reproduced
+non-commercial; noncommercial; for noncommercial use only
+non-commercial; commercial; for non commercial use only|not for commercial use
 non-commercial; research purposes; for research purposes only
 """
 
