@@ -131,6 +131,14 @@ def test_every_passage_that_is_similar_enough_is_found(spark):
         assert 10 <= overlap.n_words <= n and overlap.matching_words >= 0.8 * overlap.n_words
 
 
+def test_passages_around_a_replaced_middle_are_both_found(spark):
+    item = sentence(800, 50).split()
+    text = " ".join([*item[:15], *["zzz"] * 20, *item[35:]])
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    assert [tuple(o) for o in find_overlaps(docs, benchmark).first().overlaps] == [(7, 0, 15, 15), (7, 35, 15, 15)]
+
+
 def test_later_runs_of_lines_are_removed_whole(spark):
     long, tail = sentence(600, 60), sentence(601, 5)
     texts = [f"a\n{long}\n{tail}\nb", f"c\n{tail}\nd", f"{long}\n{tail}\ne", None, ""]

@@ -4,7 +4,7 @@ A seed is a fixed mask over consecutive words, such as ``1101101``: only the
 words under a 1 are hashed, so a changed word under a 0 doesn't matter (Ma,
 Tromp and Li, "PatternHunter", 2002). Where a document and a benchmark item
 have a seed hash in common, they are aligned there and compared word by word,
-and the longest stretch in which enough words agree is reported.
+and all separate stretches in which enough words agree are reported.
 """
 
 from __future__ import annotations
@@ -85,8 +85,7 @@ class SeedIndex:
             start = max(int(words.first[t]), int(self.first[item]) + shift)
             stop = min(int(words.first[t + 1]), int(self.first[item + 1]) + shift)
             same = hashes[start:stop] == self.hashes[start - shift : stop - shift]
-            if stretch := longest_overlap(same):
-                a, b = stretch
+            for a, b in separate_overlaps(same):
                 found[t].append(
                     {"item_id": self.item_ids[item], "start_word": start + a - int(words.first[t]), "n_words": b - a, "matching_words": int(same[a:b].sum())}
                 )
@@ -114,6 +113,18 @@ def longest_overlap(same: np.ndarray) -> tuple[int, int] | None:
     return min(int(agree[0]), stop - MIN_WORDS), stop
 
 
+def separate_overlaps(same: np.ndarray) -> list[tuple[int, int]]:
+    """Limits of the longest overlap, then of the longest ones in the words before and after it, and so on, in order."""
+    found, left = [], [(0, len(same))]
+    while left:
+        first, last = left.pop()
+        if stretch := longest_overlap(same[first:last]):
+            start, stop = first + stretch[0], first + stretch[1]
+            found.append((start, stop))
+            left += [(first, start), (stop, last)]
+    return sorted(found)
+
+
 def _search(index: SeedIndex):
     cached = []
 
