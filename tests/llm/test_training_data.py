@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from twinpages.llm import decontamination
 from twinpages.llm.decontamination import find_overlaps, without_benchmark_passages
 from twinpages.llm.exact_dedup import exact_copies
 from twinpages.llm.license_rules import Rule, all_rules
@@ -139,6 +140,23 @@ def test_passages_around_a_replaced_middle_are_both_found(spark):
     assert [tuple(o) for o in find_overlaps(docs, benchmark).first().overlaps] == [(7, 0, 15, 15), (7, 35, 15, 15)]
 
 
+def test_large_benchmark_is_searched_block_by_block(spark, docs, monkeypatch):
+    items = [(i, sentence(s, 30 + s)) for i, s in enumerate(range(3, 9))] + [(9, sentence(3, 33)), (10, None)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+
+    def overlaps(found):
+        return {r.doc_id: sorted(map(tuple, r.overlaps)) for r in found.collect()}
+
+    whole = find_overlaps(docs, benchmark)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 300)
+    in_blocks = find_overlaps(docs, benchmark)
+    assert in_blocks.schema.simpleString() == whole.schema.simpleString()
+    assert overlaps(in_blocks) == overlaps(whole) and sum(map(len, overlaps(whole).values())) == 7
+    # The finds are read from storage: no block's index is left in the plan.
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (whole, in_blocks)]
+    assert ["EvalPython" in plan for plan in plans] == [True, False]
+
+
 def test_later_runs_of_lines_are_removed_whole(spark):
     long, tail = sentence(600, 60), sentence(601, 5)
     texts = [f"a\n{long}\n{tail}\nb", f"c\n{tail}\nd", f"{long}\n{tail}\ne", None, ""]

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.llm.words import ALPHANUMERIC, hash_words, mix, pieces, split_words
+from twinpages.operators.joins import join_lookup
+from twinpages.session import materialize
 
 #: Every stretch of ``MIN_WORDS`` or more with ``MIN_SIMILARITY`` has a place where one of these masks meets agreeing words only.
 MASKS = ("11111", "111011", "11010011")
@@ -147,17 +150,29 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Items shorter than that can't be found, and neither can null texts; their
     rows stay, with an empty list. The benchmark is the query set: it is sent
     to the executors in blocks of bounded size, and every block searches all
-    documents.
+    documents. Of several blocks, each is searched and its finds written before
+    the next is read, so memory doesn't grow with the benchmark.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     words = items.agg(F.sum(F.octet_length("text") / 2)).first()[0] or 0
     blocks = int(words // BLOCK_WORDS) + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    searches = []
-    for b in range(blocks):
+
+    def search(b: int) -> Column:
         rows = items.where(block == b).collect()
-        searches.append(_search(SeedIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows]))(F.col(text_col)))
-    return docs.withColumn("overlaps", F.concat(*searches))
+        return _search(SeedIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows]))(F.col(text_col))
+
+    if blocks == 1:
+        return docs.withColumn("overlaps", search(0))
+    # Finds depend on the text alone, so its hash leads back to the documents.
+    text_hash = F.sha2(text_col, 256).alias("__text_hash")
+    written = []
+    for b in range(blocks):
+        found = docs.select(text_hash, search(b).alias("__found")).dropDuplicates(["__text_hash"])
+        written.append(materialize(found.where(F.size("__found") > 0), f"overlaps-{b}"))
+    found = reduce(DataFrame.unionByName, written).groupBy("__text_hash").agg(F.flatten(F.collect_list("__found")).alias("__found"))
+    joined = join_lookup(docs.select("*", text_hash), materialize(found, "overlaps"), ["__text_hash"], "left")
+    return joined.withColumn("overlaps", F.coalesce("__found", F.array().cast(OVERLAPS))).drop("__text_hash", "__found")
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
