@@ -5,6 +5,7 @@ import os
 import random
 import re
 from itertools import combinations
+from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,7 @@ from twinpages.llm.license_scan import LicenseScanner, scan_licenses
 from twinpages.llm.line_dedup import without_repeated_lines
 from twinpages.llm.mixing import mix_sources, repeat_copies
 from twinpages.llm.quality import quality_scores
+from twinpages.llm.queries import repeated_lines
 from twinpages.llm.sharding import assign_shards
 from twinpages.llm.simhash import keep_one_per_group, simhash_groups
 from twinpages.llm.token_files import read_token_files, token_positions, write_token_files
@@ -165,6 +167,16 @@ def test_later_runs_of_lines_are_removed_whole(spark):
     assert got == {0: (texts[0], []), 1: (texts[1], []), 2: ("e", [0, 1]), 3: (None, []), 4: ("", [])}
 
 
+def test_documents_that_lose_no_lines_are_listed_too(spark, tmp_folder):
+    long = sentence(600, 60)
+    texts = [f"a\n{long}", f"{long}\nb", "c\nd", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_folder}/documents.parquet")
+    got = {r.doc_id: (r.removed_lines, r.lines_left, r.text_crc32) for r in repeated_lines(spark, tmp_folder).collect()}
+    left = [texts[0], "b", "c\nd", ""]
+    want = {i: ([0] if i == 1 else [], len(t.split("\n")) if t else 0, crc32(t.encode())) for i, t in enumerate(left)}
+    assert got == want | {4: ([], 0, None)}
+
+
 def test_licence_names_and_suppression(spark):
     texts = ["Licensed under the Apache License, Version 2.0. MIT-License", "nur mit Lizenz", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", scan_licenses(F.col("text")).alias("f"))

@@ -97,9 +97,9 @@ def orc_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that lose lines because a run of lines repeats an earlier one, and what is left of them."""
-    cleaned = without_repeated_lines(table(spark, folder, "documents")).where(F.size("removed_lines") > 0)
-    left = F.when(F.col("text") == "", F.lit(0)).otherwise(F.size(F.split("text", "\n")))
+    """Lines that each document loses because a run of lines repeats an earlier one, and what is left of it."""
+    cleaned = without_repeated_lines(table(spark, folder, "documents"))
+    left = F.when(F.coalesce("text", F.lit("")) == "", F.lit(0)).otherwise(F.size(F.split("text", "\n")))
     return cleaned.select("doc_id", "removed_lines", left.alias("lines_left"), F.crc32("text").alias("text_crc32"))
 
 
