@@ -1,4 +1,4 @@
-"""The training-data jobs over a folder of Parquet tables (``documents``, ``labels``, ``benchmark``).
+"""The training-data jobs over a folder of Parquet tables (``documents``, ``labels``, ``benchmark``, ``embeddings``).
 
 Each function takes a session and the folder, runs one operator over all
 documents with its production settings and returns one row per document or
@@ -7,12 +7,16 @@ finding. Texts themselves are left out: sizes and checksums stand for them.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinpages.llm.decontamination import find_overlaps
+from twinpages.llm.dialogue_repair import repair_conversations
 from twinpages.llm.exact_dedup import exact_copies
 from twinpages.llm.license_scan import scan_licenses
 from twinpages.llm.line_dedup import without_repeated_lines
@@ -20,8 +24,11 @@ from twinpages.llm.mixing import mix_sources
 from twinpages.llm.quality import quality_scores as score_quality
 from twinpages.llm.sharding import assign_shards
 from twinpages.llm.simhash import simhash_groups
+from twinpages.llm.token_alignment import align_tokenizers
 from twinpages.llm.token_files import token_positions, write_token_files
 from twinpages.llm.toxicity import toxicity, train_toxicity
+from twinpages.llm.vector_dedup import near_duplicate_vectors
+from twinpages.operators.joins import shuffle_join
 from twinpages.session import scratch_path
 
 SHINGLE_WORDS = 4
@@ -108,3 +115,47 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = table(spark, folder, "documents").select("doc_id", scan_licenses(F.col("text")).alias("found"))
     labels = [F.array_join(f"found.{c}", ",").alias(c) for c in ("base_labels", "labels")]
     return found.select("doc_id", "found.n_words", "found.n_base", "found.first_word", "found.last_word", *labels, "found.score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(table(spark, folder, "documents"), *paths)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding vector at a cosine of 0.95."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), 0.95)
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the newline-joined lines of each conversation, whose lines stand together in order."""
+    current, digest, started = None, hashlib.sha256(), False
+    for batch in batches:
+        ids, sums = [], []
+        for conversation, line in zip(batch.column("conv_id").to_pylist(), batch.column("line").to_pylist(), strict=True):
+            if started and conversation == current:
+                digest.update(b"\n")
+            else:
+                if started:
+                    ids.append(current)
+                    sums.append(digest.hexdigest())
+                current, digest, started = conversation, hashlib.sha256(), True
+            digest.update(line.encode())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sums, pa.string())], names=["conv_id", "repaired_sha256"])
+    if started:
+        yield pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([digest.hexdigest()])], names=["conv_id", "repaired_sha256"])
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and checksum of the repaired turns for each ``conv_id`` of ``conversations``.
+
+    A conversation without turns has zeros and the checksum of an empty text.
+    """
+    repair = repair_conversations(turns)
+    lines = repair.turns.select("conv_id", "step", F.concat_ws(":", "role", "text").alias("line"))
+    sums = lines.repartition("conv_id").sortWithinPartitions("conv_id", "step").select("conv_id", "line").mapInArrow(_checksums, "conv_id bigint, repaired_sha256 string")
+    found = shuffle_join(shuffle_join(conversations.select("conv_id").distinct(), repair.reports, "conv_id", "left"), sums, "conv_id", "left")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    nothing = F.lit(hashlib.sha256().hexdigest())
+    return found.select("conv_id", *numbers, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", nothing).alias("repaired_sha256"))
