@@ -42,18 +42,6 @@ def featurize(
     return out
 
 
-def with_multiplicity(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct rows on ``cols`` with their repeat count in ``__copies``."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-
-
-def restore_repeats(df: DataFrame) -> DataFrame:
-    """Undo ``with_multiplicity``: each row again as many times as it occurred."""
-    return df.withColumn(
-        "__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int")))
-    ).drop("__copy", "__copies")
-
-
 def dense_ids(
     values: DataFrame,
     col: str,

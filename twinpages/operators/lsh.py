@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance
-from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, band_keys, minhash_signature
+from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, band_keys, hash_function, minhash_signature
+from twinpages.operators.factored_pairs import FactoredPairs
 from twinpages.operators.joins import shuffle_join
-from twinpages.operators.set_groups import (
-    across_set_pairs,
-    collapse_sets,
-    salted_group_pairs,
-    within_set_pairs,
-)
+from twinpages.operators.set_groups import across_set_pairs, collapse_sets, hot_sets, salted_group_pairs, within_set_pairs
 
 DEFAULT_THRESHOLD = 0.3
 DEFAULT_NUM_HASH_TABLES = 5
@@ -36,6 +32,20 @@ def with_signature(
     return featurized.withColumn(out_col, minhash_signature(F.col(features_col), coefficients))
 
 
+def set_signatures(sets: DataFrame, coefficients=DEFAULT_COEFFICIENTS, set_col: str = "features") -> DataFrame:
+    """``set_key, __size, signature`` of every non-empty set, with the values of ``with_signature``.
+
+    The elements of a set are laid out as rows and hashed by grouped minimums.
+    Spark compiles those, so many hash functions cost a fraction of what they
+    cost inside an array function. Minimums are taken before the shuffle: one
+    row leaves a task for each set.
+    """
+    elements = sets.select("set_key", F.size(set_col).alias("__size"), F.explode(set_col).alias("__index"))
+    least = [F.min(hash_function(a, b)(F.col("__index"))).alias(f"__hash_{n}") for n, (a, b) in enumerate(coefficients)]
+    hashed = elements.groupBy("set_key", "__size").agg(*least)
+    return hashed.select("set_key", "__size", F.array(*[f"__hash_{n}" for n in range(len(least))]).alias("signature"))
+
+
 # Slack on the size bound, so that rounding can never prune a pair.
 SIZE_BOUND_SLACK = 1e-9
 
@@ -46,13 +56,11 @@ def band_buckets(
     bands: int,
     rows_per_band: int,
     signature_col: str = "signature",
-    size_col: str | None = None,
 ) -> DataFrame:
-    """``key, band, bucket[, size]``: one row per band of every non-null signature."""
-    extra = [F.size(size_col).alias("__size")] if size_col else []
+    """``key, band, bucket`` and ``__size``, if there is one: a row per band of every non-null signature."""
     return signed.where(F.col(signature_col).isNotNull()).select(
         key_col,
-        *extra,
+        *[c for c in signed.columns if c == "__size"],
         F.posexplode(band_keys(F.col(signature_col), bands, rows_per_band)).alias("band", "bucket"),
     )
 
@@ -115,13 +123,12 @@ def lsh_set_pairs(
     if len(coefficients) % rows_per_band:
         raise ValueError("the number of hash functions must be a multiple of rows_per_band")
     bands = len(coefficients) // rows_per_band
-    signed = with_signature(sets.where(F.size(set_col) > 0), coefficients, set_col)
-    buckets = band_buckets(signed, "set_key", bands, rows_per_band, size_col=set_col)
+    buckets = band_buckets(set_signatures(sets, coefficients, set_col), "set_key", bands, rows_per_band)
     candidates = colliding_pairs(buckets, "set_key", 1.0 - threshold)
     return verify_pairs(candidates, sets, "set_key", set_col, threshold, inclusive)
 
 
-def lsh_similarity_join(
+def lsh_factored_pairs(
     featurized: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     *,
@@ -132,21 +139,8 @@ def lsh_similarity_join(
     title_col: str = "title",
     features_col: str = "features",
     carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """Self-join rows by MinHash collision, verified by exact Jaccard distance.
-
-    A pair of rows ``(a, b)`` with ``id_a < id_b`` is returned when both
-    hashed sets are non-empty, the signatures agree in at least one band
-    (a band is ``rows_per_band`` consecutive hash functions) and the exact
-    distance is below ``threshold`` (at most, with ``inclusive``).
-
-    Rows are first collapsed by set content: LSH and verification run once
-    per distinct set, and groups of identical sets expand at the end, each
-    of their pairs at distance 0. Output columns are
-    ``page_id_a, title_a, page_id_b, title_b, jaccardDist`` whatever
-    ``id_col`` is, then ``{c}_a, {c}_b`` for each ``carry`` column; no row
-    appears twice.
-    """
+) -> FactoredPairs:
+    """The pairs of ``lsh_similarity_join`` as groups of identical sets and links between groups."""
     require_columns(featurized, [id_col, title_col, features_col, *carry], "featurized table")
     members = featurized.select(
         F.col(id_col).alias("page_id"),
@@ -155,20 +149,33 @@ def lsh_similarity_join(
         F.col(features_col).alias("features"),
     ).where(F.col("page_id").isNotNull() & (F.size("features") > 0))
     keyed, sets = collapse_sets(members, "features")
-    across = lsh_set_pairs(
+    links = lsh_set_pairs(
         sets,
         threshold=threshold,
         coefficients=coefficients,
         rows_per_band=rows_per_band,
         inclusive=inclusive,
     )
-    member_cols = ["title", *carry]
-    pairs = across_set_pairs(keyed, across, "page_id", member_cols, ["jaccardDist"])
-    if threshold > 0 or inclusive:
-        inside = within_set_pairs(keyed, "page_id", member_cols).withColumn(
-            "jaccardDist", F.lit(0.0)
-        )
-        pairs = pairs.unionByName(inside)
+    return FactoredPairs(keyed, sets, links, threshold > 0 or inclusive)
+
+
+def lsh_similarity_join(featurized: DataFrame, threshold: float = DEFAULT_THRESHOLD, *, carry: tuple[str, ...] = (), **options) -> DataFrame:
+    """Self-join rows by MinHash collision, verified by exact Jaccard distance.
+
+    A pair of rows ``(a, b)`` with ``id_a < id_b`` is returned when both
+    hashed sets are non-empty, the signatures agree in at least one band
+    (a band is ``rows_per_band`` consecutive hash functions) and the exact
+    distance is below ``threshold`` (at most, with ``inclusive``).
+
+    Rows are first collapsed by set content: LSH and verification run once
+    per distinct set, and groups of identical sets expand at the end, each
+    of their pairs at distance 0. ``options`` are those of
+    ``lsh_factored_pairs``. Output columns are
+    ``page_id_a, title_a, page_id_b, title_b, jaccardDist`` whatever
+    ``id_col`` is, then ``{c}_a, {c}_b`` for each ``carry`` column; no row
+    appears twice.
+    """
+    pairs = lsh_factored_pairs(featurized, threshold, carry=carry, **options).expand(["title", *carry])
     extra = [f"{c}_{side}" for c in carry for side in ("a", "b")]
     return pairs.select(*PAIR_COLUMNS, *extra).distinct()
 
@@ -189,27 +196,21 @@ def bucket_sizes(signed: DataFrame, min_rows: int = 2) -> DataFrame:
     )
 
 
-def candidate_pairs(signed: DataFrame, n_positions: int = len(DEFAULT_COEFFICIENTS)) -> DataFrame:
-    """Id pairs colliding in at least one position, with the most positions matched.
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """``page_id_a, page_id_b, tables_matched``: ids that share a bucket in some table, and in how many at most.
 
-    Rows are collapsed by signature first, so a bucket holds one entry per
-    distinct signature; agreements are counted per pair of signatures and
-    expanded to ids at the end. Rows with equal signatures agree everywhere.
+    ``signed`` has ``page_id`` and ``signature``. Rows with equal signatures
+    form one group, so a bucket holds each signature once; they agree in every
+    table themselves.
     """
-    rows = signed.where(F.col("signature").isNotNull()).select("page_id", "signature")
-    keyed, sigs = collapse_sets(rows.dropDuplicates(["page_id", "signature"]), "signature", materialized=False)
-    buckets = sigs.select(F.col("set_key").alias("key"), F.posexplode("signature").alias("band", "bucket"))
-    agreeing = (
-        salted_group_pairs(buckets, ["band", "bucket"], ["key"], "key")
-        .groupBy("key_a", "key_b")
-        .agg(F.count(F.lit(1)).cast("int").alias("tables_matched"))
-    )
-    across = across_set_pairs(keyed, agreeing, "page_id", [], ["tables_matched"])
-    inside = within_set_pairs(keyed, "page_id", []).withColumn(
-        "tables_matched", F.lit(n_positions).cast("int")
-    )
-    return (
-        across.unionByName(inside)
-        .groupBy("page_id_a", "page_id_b")
-        .agg(F.max("tables_matched").alias("tables_matched"))
+    rows = signed.where(F.col("signature").isNotNull()).select("page_id", "signature").distinct()
+    keyed, groups = collapse_sets(rows, "signature")
+    hot = hot_sets(groups)
+    buckets = groups.select(F.col("set_key").alias("key"), F.posexplode("signature").alias("band", "bucket"))
+    shared = salted_group_pairs(buckets, ["band", "bucket"], ["key"], "key").groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("tables_matched"))
+    every_table = groups.select("set_key", F.size("signature").cast("bigint").alias("tables_matched"))
+    inside = shuffle_join(keyed.select("set_key", "page_id"), every_table.where("tables_matched > 0"), "set_key")
+    pairs = across_set_pairs(keyed, shared, hot, "page_id", [], ["tables_matched"]).unionByName(
+        within_set_pairs(inside, hot, "page_id", ["tables_matched"]).select("page_id_a", "page_id_b", F.col("tables_matched_a").alias("tables_matched"))
     )
+    return pairs.groupBy("page_id_a", "page_id_b").agg(F.max("tables_matched").cast("int").alias("tables_matched"))

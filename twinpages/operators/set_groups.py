@@ -26,34 +26,23 @@ def content_key(values: Column, *scope: Column) -> Column:
     )
 
 
-def collapse_sets(
-    members: DataFrame,
-    set_col: str,
-    scope_cols: tuple[str, ...] = (),
-    materialized: bool = True,
-) -> tuple[DataFrame, DataFrame]:
+def collapse_sets(members: DataFrame, set_col: str, scope_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Return ``(members with set_key, sets)``.
 
     ``sets`` has one row per distinct set (per value of ``scope_cols``):
     ``set_key``, the scope columns, the set and ``n_members``. The member
     table loses the set column. Both tables are read several times by a
-    join, so by default they are written once under the session's
-    checkpoint folder (``materialize``) rather than recomputed from the
-    source for every use.
+    join, so they are written once under the session's checkpoint folder
+    rather than recomputed from the source for every use.
     """
-    keyed = members.withColumn(
-        "set_key", content_key(F.col(set_col), *[F.col(c) for c in scope_cols])
-    )
-    if materialized:
-        keyed = materialize(keyed, "set-members")
+    keyed = members.withColumn("set_key", content_key(F.col(set_col), *[F.col(c) for c in scope_cols]))
+    keyed = materialize(keyed, "set-members")
     sets = keyed.groupBy("set_key").agg(
         *[F.min(c).alias(c) for c in scope_cols],
         F.min(set_col).alias(set_col),
         F.count(F.lit(1)).alias("n_members"),
     )
-    if materialized:
-        sets = materialize(sets, "sets")
-    return keyed.drop(set_col), sets
+    return keyed.drop(set_col), materialize(sets, "sets")
 
 
 def hot_groups(rows: DataFrame, group_cols: list[str]) -> DataFrame | None:
@@ -62,9 +51,18 @@ def hot_groups(rows: DataFrame, group_cols: list[str]) -> DataFrame | None:
     The counts are partial sums, so no task sees a group's rows, and the list
     has at most one row for every ``SALT_SLICE_ROWS`` rows of the table.
     """
-    slices = F.ceil(F.count(F.lit(1)) / SALT_SLICE_ROWS).cast("int")
-    hot = materialize(rows.groupBy(*group_cols).agg(slices.alias("__slices")).where(F.col("__slices") > 1), "hot-groups")
-    return None if hot.isEmpty() else hot
+    return _sliced_groups(rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__rows")), group_cols, "__rows")
+
+
+def hot_sets(sets: DataFrame) -> DataFrame | None:
+    """The same list for groups of identical sets, whose sizes ``collapse_sets`` has counted."""
+    return _sliced_groups(sets, ["set_key"], "n_members")
+
+
+def _sliced_groups(sizes: DataFrame, group_cols: list[str], size_col: str) -> DataFrame | None:
+    slices = F.ceil(F.col(size_col) / SALT_SLICE_ROWS).cast("int").alias("__slices")
+    hot = sizes.where(F.col(size_col) > SALT_SLICE_ROWS).select(*group_cols, slices)
+    return None if hot.isEmpty() else materialize(hot, "hot-groups")
 
 
 def with_slices(rows: DataFrame, hot: DataFrame | None, group_cols: list[str], member_cols: list[str]) -> DataFrame:
@@ -81,6 +79,19 @@ def salted_group_pairs(
     member_cols: list[str],
     order_col: str,
     condition=None,
+) -> DataFrame:
+    """Pairs of rows sharing ``group_cols``, with ``a.order_col < b.order_col``; see ``sliced_pairs``."""
+    rows = materialize(rows.select(*group_cols, *member_cols), "group-rows")  # read three times
+    return sliced_pairs(rows, hot_groups(rows, group_cols), group_cols, member_cols, order_col, condition)
+
+
+def sliced_pairs(
+    rows: DataFrame,
+    hot: DataFrame | None,
+    group_cols: list[str],
+    member_cols: list[str],
+    order_col: str,
+    condition=None,
 ) -> DataFrame:
     """Pairs of rows sharing ``group_cols``, with ``a.order_col < b.order_col``.
 
@@ -90,8 +101,6 @@ def salted_group_pairs(
     ``condition(a_col, b_col)`` can add a filter evaluated inside the join.
     Output columns are ``{c}_a`` and ``{c}_b`` for ``member_cols``.
     """
-    rows = materialize(rows.select(*group_cols, *member_cols), "group-rows")  # read three times
-    hot = hot_groups(rows, group_cols)
     sliced = with_slices(rows, hot, group_cols, member_cols)
     if hot is not None:
         sliced = sliced.withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
@@ -109,14 +118,15 @@ def salted_group_pairs(
     return shuffle_join(a, b, keys).where(cond).drop(*keys, "__slice_a", "__slice_b")
 
 
-def within_set_pairs(keyed: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
+def within_set_pairs(keyed: DataFrame, hot: DataFrame | None, id_col: str, carry: list[str]) -> DataFrame:
     """All member pairs inside each group of identical sets, ``id_a < id_b``, in slices."""
-    return salted_group_pairs(keyed, ["set_key"], [id_col, *carry], id_col)
+    return sliced_pairs(keyed, hot, ["set_key"], [id_col, *carry], id_col)
 
 
 def across_set_pairs(
     keyed: DataFrame,
     set_pairs: DataFrame,
+    hot: DataFrame | None,
     id_col: str,
     carry: list[str],
     payload: list[str],
@@ -130,7 +140,7 @@ def across_set_pairs(
     many tasks as their slices have pairs.
     """
     cols = [id_col, *carry]
-    sliced = with_slices(keyed.select("set_key", *cols), hot_groups(keyed, ["set_key"]), ["set_key"], cols)
+    sliced = with_slices(keyed.select("set_key", *cols), hot, ["set_key"], cols)
     gathered = sliced.groupBy("set_key", "__slice").agg(F.collect_list(F.struct(*cols)).alias("members"))
     x = gathered.select(F.col("set_key").alias("key_a"), F.col("__slice").alias("slice_a"), F.col("members").alias("members_x"))
     y = gathered.select(F.col("set_key").alias("key_b"), F.col("__slice").alias("slice_b"), F.col("members").alias("members_y"))

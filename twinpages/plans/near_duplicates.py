@@ -21,9 +21,10 @@ from twinpages.operators.articles import (
 )
 from twinpages.operators.components import connected_components
 from twinpages.functions.text import word_set
+from twinpages.operators.factored_pairs import FactoredPairs
 from twinpages.operators.features import encode_sets, featurize, with_tokens
 from twinpages.operators.joins import shuffle_join
-from twinpages.operators.lsh import DEFAULT_THRESHOLD, lsh_similarity_join
+from twinpages.operators.lsh import DEFAULT_THRESHOLD, lsh_factored_pairs, lsh_similarity_join
 from twinpages.operators.set_groups import collapse_sets
 from twinpages.operators.set_join import exact_set_pairs, exact_similarity_join
 from twinpages.sources.pair_files import write_pairs_parquet
@@ -109,6 +110,16 @@ def lsh_pairs(featurized: DataFrame, settings: LshSettings = LshSettings()) -> D
     )
 
 
+def lsh_pair_groups(featurized: DataFrame, settings: LshSettings = LshSettings()) -> FactoredPairs:
+    """The pairs of ``lsh_pairs``, not yet listed one by one."""
+    return lsh_factored_pairs(
+        featurized,
+        settings.threshold,
+        coefficients=settings.coefficients(),
+        rows_per_band=settings.rows_per_band,
+    )
+
+
 def find_near_duplicates(
     articles: DataFrame,
     settings: LshSettings = LshSettings(),

@@ -23,7 +23,7 @@ from twinpages.operators.features import (
     vocabulary_encode as encode_with_vocabulary,
     with_tokens,
 )
-from twinpages.operators.lsh import bucket_sizes, signatures
+from twinpages.operators.lsh import bucket_sizes, candidate_pairs, signatures
 from twinpages.plans import evaluation as ev
 from twinpages.plans import near_duplicates as nd
 from twinpages.plans.ingest import store_articles
@@ -133,6 +133,10 @@ def lsh_bucket_sizes(spark, tables_dir):
     return bucket_sizes(signatures(_featurized_rows(spark, tables_dir)))
 
 
+def lsh_candidate_pairs(spark, tables_dir):
+    return candidate_pairs(signatures(_featurized_rows(spark, tables_dir)))
+
+
 # Similarity joins.
 
 def lsh_similarity_join(spark, tables_dir):
@@ -252,11 +256,11 @@ def pair_keys(spark, tables_dir):
 
 
 def pair_summary(spark, tables_dir):
-    return prs.pair_summary(_lsh_pairs(spark, tables_dir))
+    return nd.lsh_pair_groups(_featurized(spark, tables_dir), nd.FIVE_TABLES).summary()
 
 
 def closest_pairs(spark, tables_dir):
-    return prs.closest_pairs(_lsh_pairs(spark, tables_dir))
+    return nd.lsh_pair_groups(_featurized(spark, tables_dir), nd.FIVE_TABLES).closest()
 
 
 def pairs_parquet_roundtrip(spark, tables_dir):
