@@ -131,3 +131,9 @@ def test_sampling_is_seeded_nested_and_bounded(spark):
     assert small.subtract(large).count() == 0
     assert sorted(small.collect()) == sorted(sample_articles(articles.repartition(7), 0.05).collect())
     assert sample_articles(articles, 1.0) is articles
+
+
+def test_identical_rows_are_drawn_one_by_one(spark):
+    rows = spark.range(10_000).selectExpr("1L AS page_id", "'copy' AS title", "'same text' AS text")
+    counts = {n: sample_articles(rows.repartition(n), 0.05).count() for n in (1, 7)}
+    assert 400 < counts[1] == counts[7] < 600

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from twinpages.operators.joins import join_lookup
+from twinpages.session import materialize
+
 ARTICLE_NAMESPACE = 0
 MIN_TEXT_LENGTH = 50
 REDIRECT_MARKER = "#REDIRECT"
@@ -119,6 +122,29 @@ def sample_unit(seed: int, *cols: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
+# Identical rows that are numbered in one go.
+_COPIES_AT_ONCE = 100_000
+
+
+def _sample_by_hash(articles: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Single rows are judged where they are read; of identical ones a single row is moved, with their number."""
+    content = [F.col(c) for c in ("page_id", "title", "text")]
+    same = {"__same_1": F.xxhash64(*content), "__same_2": F.xxhash64(F.lit(seed), *content)}
+    keys = list(same)
+
+    def drawn(number) -> Column:
+        return sample_unit(seed, F.col("__same_1"), F.col("__same_2"), number) < F.lit(float(fraction))
+
+    rows = articles.withColumns(same)
+    repeated = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies")).where("__copies > 1"), "identical-rows")
+    single = join_lookup(rows, repeated.select(*keys), keys, "left_anti").where(drawn(F.lit(0).cast("bigint")))
+    one_each = join_lookup(rows, repeated, keys).dropDuplicates(keys)
+    first, last = F.col("__first"), F.least(F.col("__first") + _COPIES_AT_ONCE, F.col("__copies")) - 1
+    blocks = one_each.withColumn("__first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1, F.lit(_COPIES_AT_ONCE).cast("bigint"))))
+    copies = blocks.withColumn("__number", F.explode(F.filter(F.sequence(first, last), drawn)))
+    return single.select(*articles.columns).unionByName(copies.select(*articles.columns))
+
+
 def sample_articles(
     articles: DataFrame,
     fraction: float,
@@ -127,16 +153,16 @@ def sample_articles(
 ) -> DataFrame:
     """Seeded Bernoulli sample without replacement; all rows when ``fraction >= 1``.
 
-    ``hash`` keeps a row when a hash of ``(seed, page_id, title, text)`` falls
-    below ``fraction``: the same rows whatever the partitioning, and samples
-    at smaller fractions are subsets of those at larger ones. ``bernoulli``
-    is ``DataFrame.sample``, whose rows depend on the partition layout.
+    ``hash`` numbers identical rows and keeps a row when a hash of ``(seed,
+    page_id, title, text, number)`` falls below ``fraction``: each row is drawn
+    independently, the same ones whatever the partitioning, and samples at
+    smaller fractions are subsets of those at larger ones. ``bernoulli`` is
+    ``DataFrame.sample``, whose rows depend on the partition layout.
     """
     if fraction >= 1.0:
         return articles
     if method == "hash":
-        unit = sample_unit(seed, F.col("page_id"), F.col("title"), F.col("text"))
-        return articles.where(unit < F.lit(float(fraction)))
+        return _sample_by_hash(articles, fraction, seed)
     if method == "bernoulli":
         return articles.sample(withReplacement=False, fraction=fraction, seed=seed)
     raise ValueError(f"unknown sampling method {method!r}")

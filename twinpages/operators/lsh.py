@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance
-from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, band_keys, hash_function, minhash_signature
+from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, MINHASH_PRIME, band_keys, minhash_signature
 from twinpages.operators.factored_pairs import FactoredPairs
 from twinpages.operators.joins import shuffle_join
 from twinpages.operators.set_groups import across_set_pairs, collapse_sets, hot_sets, salted_group_pairs, within_set_pairs
@@ -41,7 +41,7 @@ def set_signatures(sets: DataFrame, coefficients=DEFAULT_COEFFICIENTS, set_col:
     row leaves a task for each set.
     """
     elements = sets.select("set_key", F.size(set_col).alias("__size"), F.explode(set_col).alias("__index"))
-    least = [F.min(hash_function(a, b)(F.col("__index"))).alias(f"__hash_{n}") for n, (a, b) in enumerate(coefficients)]
+    least = [F.expr(f"min(((__index + 1L) * {a}L + {b}L) % {MINHASH_PRIME}L) AS __hash_{n}") for n, (a, b) in enumerate(coefficients)]
     hashed = elements.groupBy("set_key", "__size").agg(*least)
     return hashed.select("set_key", "__size", F.array(*[f"__hash_{n}" for n in range(len(least))]).alias("signature"))
 
@@ -147,8 +147,8 @@ def lsh_factored_pairs(
         F.col(title_col).alias("title"),
         *carry,
         F.col(features_col).alias("features"),
-    ).where(F.col("page_id").isNotNull() & (F.size("features") > 0))
-    keyed, sets = collapse_sets(members, "features")
+    ).where(F.col("page_id").isNotNull())
+    keyed, sets = collapse_sets(members, "features", keep_empty=False)
     links = lsh_set_pairs(
         sets,
         threshold=threshold,

@@ -26,17 +26,21 @@ def content_key(values: Column, *scope: Column) -> Column:
     )
 
 
-def collapse_sets(members: DataFrame, set_col: str, scope_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def collapse_sets(
+    members: DataFrame, set_col: str, scope_cols: tuple[str, ...] = (), keep_empty: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Return ``(members with set_key, sets)``.
 
     ``sets`` has one row per distinct set (per value of ``scope_cols``):
     ``set_key``, the scope columns, the set and ``n_members``. The member
     table loses the set column. Both tables are read several times by a
     join, so they are written once under the session's checkpoint folder
-    rather than recomputed from the source for every use.
+    rather than recomputed from the source for every use. Null sets, and empty
+    ones if they aren't wanted, are left out after that: a condition on the sets
+    before it would make Spark compute them twice, once for the condition.
     """
     keyed = members.withColumn("set_key", content_key(F.col(set_col), *[F.col(c) for c in scope_cols]))
-    keyed = materialize(keyed, "set-members")
+    keyed = materialize(keyed, "set-members").where(F.size(set_col) >= (0 if keep_empty else 1))
     sets = keyed.groupBy("set_key").agg(
         *[F.min(c).alias(c) for c in scope_cols],
         F.min(set_col).alias(set_col),

@@ -213,10 +213,8 @@ def duplicate_groups(
     close pair of distinct sets links the two groups' smallest ids.
     Returns ``page_id, group_id, group_size`` for ids in at least one edge.
     """
-    members = featurized.where(F.col("page_id").isNotNull() & (F.size("features") > 0)).select(
-        "page_id", "features"
-    )
-    keyed, sets = collapse_sets(members, "features")
+    members = featurized.where(F.col("page_id").isNotNull()).select("page_id", "features")
+    keyed, sets = collapse_sets(members, "features", keep_empty=False)
     across = exact_set_pairs(sets, threshold, inclusive=False)
     reps = keyed.groupBy("set_key").agg(F.min("page_id").alias("rep"))
     star = shuffle_join(keyed, reps, "set_key").select(F.col("page_id").alias("src"), F.col("rep").alias("dst"))

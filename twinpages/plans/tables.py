@@ -26,7 +26,7 @@ from twinpages.operators.features import (
 from twinpages.operators.lsh import bucket_sizes, candidate_pairs, signatures
 from twinpages.plans import evaluation as ev
 from twinpages.plans import near_duplicates as nd
-from twinpages.plans.ingest import store_articles
+from twinpages.plans.ingest import store_pages, stored_articles
 from twinpages.session import materialize, scratch_path
 from twinpages.sources import dump_xml, metrics
 from twinpages.sources.pair_files import (
@@ -175,9 +175,10 @@ def find_near_duplicates_sampled(spark, tables_dir):
 
 def xml_articles(spark, tables_dir):
     """Write the article table and the quarantine of malformed elements; return the articles."""
-    elements = dump_xml.distinct_elements(read_table(spark, tables_dir, "page_xml")).select("shard", "offset", "xml")
+    elements = dump_xml.distinct_elements(read_table(spark, tables_dir, "page_xml"))
     output = scratch_path(spark, "xml-articles")
-    return store_articles(elements, f"{output}/articles", f"{output}/quarantine", ("shard", "offset"))[0]
+    store_pages(elements, output, {"shard": "string", "offset": "bigint"})
+    return stored_articles(spark, output)
 
 
 def find_near_duplicates_xml(spark, tables_dir):
@@ -213,6 +214,13 @@ def accuracy_evaluation(spark, tables_dir):
     return record
 
 
+def accuracy_evaluation_sampled(spark, tables_dir):
+    """The accuracy check on 5% of the articles, skipped if that is over 5,000."""
+    record = ev.accuracy_evaluation(_articles(spark, tables_dir), sample_fraction=0.05, max_docs=5_000)
+    write_json_record(record, scratch_path(spark, "accuracy-sampled"))
+    return record
+
+
 def run_profile(spark, tables_dir):
     return ev.run_profile(_pages(spark, tables_dir))
 

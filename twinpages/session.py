@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Folders made since the innermost ``temporary_tables`` began; None outside of it.
+_made_here: ContextVar[list[str] | None] = ContextVar("made_here", default=None)
+
 
 def build_session(
     app_name: str = "twinpages",
@@ -60,7 +66,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/twinpages/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/twinpages/{label}-{uuid.uuid4().hex[:12]}"
+    made = _made_here.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables written within this block when it ends, also when it fails.
+
+    Results that are needed later must be collected or written elsewhere before.
+    """
+    before = _made_here.set([])
+    try:
+        yield
+    finally:
+        made = _made_here.get() or []
+        _made_here.reset(before)
+        for path in made:  # each has a random name of its own, given by scratch_path
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
