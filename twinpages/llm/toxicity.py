@@ -10,7 +10,7 @@ beginnings that are over-represented in the positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,8 @@ from twinpages.operators.joins import join_lookup
 from twinpages.llm.words import ALPHANUMERIC, hash_words, pieces, split_words
 from twinpages.session import materialize
 
-#: Documents that the classifier is fitted on, at most about so many of each kind.
+#: Toxic examples that the classifier is fitted on, at most about so many. Unlabelled documents all count.
 MAX_POSITIVE = 6_000
-MAX_UNLABELLED = 12_000
-MAX_FEATURES = 20_000
 #: Word beginnings used as features, in bytes.
 PREFIXES = (4, 5, 6)
 #: Standard deviations by which a feature must be over-represented in the positives.
@@ -50,18 +48,12 @@ def _distinct_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray,
     return text[new], feature[new]
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of positive and of unlabelled documents with each feature."""
+def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every feature of every text, each once a text."""
     for batch in batches:
-        positive, unlabelled = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("positive", "unlabelled"))
-        for row, piece in pieces(batch.column("text"), 8 << 20):
-            text, feature = _distinct_pairs(*_features(piece))
-            feature, text = feature[feature != 0], text[feature != 0] + row
-            distinct, at = np.unique(feature, return_inverse=True)
-            counts = [np.bincount(at, kind[text], len(distinct)).astype(np.int64) for kind in (positive, unlabelled)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct.view(np.int64)), *map(pa.array, counts)], names=["feature", "positive", "unlabelled"]
-            )
+        for _, piece in pieces(batch.column("text")):
+            feature = _distinct_pairs(*_features(piece))[1]
+            yield pa.RecordBatch.from_arrays([pa.array(feature[feature != 0].view(np.int64))], names=["feature"])
 
 
 @dataclass
@@ -97,89 +89,171 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit_nnpu(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, width: int, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic classifier that minimise the non-negative risk.
-
-    ``rows`` and ``columns`` are the non-zero places of a 0/1 matrix;
-    ``positive`` and ``unlabelled`` mark its rows, and a row may be both. The
-    weights are the mean over the second half of the steps, and the bias is
-    then set so that the unlabelled rows' mean chance is the class prior.
+Risk = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+
+def minimise(risk: Risk, start: np.ndarray, steps: int = 40, memory: int = 8) -> np.ndarray:
+    """Parameters of least risk by limited-memory BFGS; ``risk`` gives value and gradient."""
+    at, (value, slope) = start, risk(start)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        direction, weights = slope.copy(), []
+        for move, change in reversed(moves):
+            weights.append(move @ direction / (move @ change))
+            direction -= weights[-1] * change
+        if moves:
+            move, change = moves[-1]
+            direction *= move @ change / (change @ change)
+        for (move, change), weight in zip(moves, reversed(weights), strict=True):
+            direction += (weight - change @ direction / (move @ change)) * move
+        length = 1.0 if moves else 1 / max(np.abs(slope).max(), 1e-12)
+        for _ in range(8):
+            new = at - length * direction
+            new_value, new_slope = risk(new)
+            if new_value <= value - 1e-4 * length * (slope @ direction):
+                break
+            length /= 4
+        else:
+            return at
+        if (new - at) @ (new_slope - slope) > 1e-12:
+            moves = [*moves, (new - at, new_slope - slope)][-memory:]
+        done = value - new_value < 1e-6 * max(value, 1e-3)
+        at, value, slope = new, new_value, new_slope
+        if done:
+            break
+    return at
+
+
+def nonnegative_risk(positives: tuple[np.ndarray, np.ndarray, int], unlabelled: Risk, prior: float, width: int) -> Risk:
+    """The non-negative risk of a logistic classifier with ``width`` weights and a bias.
+
+    ``positives`` are the non-zero places (row, column) of the toxic examples
+    and their number; ``unlabelled`` gives the mean loss of all other text taken
+    as clean, with its gradient.
     """
-    parameters = np.zeros(width + 1)
-    parameters[-1] = np.log(prior / (1 - prior))
-    mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    in_positive, in_unlabelled = positive / max(positive.sum(), 1), unlabelled / max(unlabelled.sum(), 1)
-    average = np.zeros(width + 1)
-    for step in range(1, steps + 1):
-        margin = np.bincount(rows, parameters[columns], len(positive)) + parameters[-1]
+    rows, columns, n = positives
+
+    def risk(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        margin = np.bincount(rows, parameters[columns], n) + parameters[-1]
         chance = _sigmoid(margin)
-        as_negative = np.logaddexp(0, margin)
-        rest = in_unlabelled @ as_negative - prior * (in_positive @ as_negative)
-        slope = (in_unlabelled - prior * in_positive) * chance
-        if rest >= 0:
-            slope += prior * in_positive * (chance - 1)
-        else:  # the model has begun to fit unlabelled text as negative beyond its share: step back
-            slope = -slope
-        gradient = np.append(np.bincount(columns, slope[rows], width), slope.sum()) + PENALTY * parameters
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.999 * square + 0.001 * gradient**2
-        parameters -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        average += parameters * (step > steps // 2) / (steps - steps // 2)
-    margin = np.bincount(rows, average[columns], len(positive))
-    low, high = -30.0, 30.0
+
+        def gradient(of_margin: np.ndarray) -> np.ndarray:
+            return np.append(np.bincount(columns, of_margin[rows], width), of_margin.sum()) / n
+
+        as_clean, slope = unlabelled(parameters)
+        rest = as_clean - prior * np.logaddexp(0, margin).mean()
+        value, total = prior * np.logaddexp(0, -margin).mean(), prior * gradient(chance - 1)
+        if rest > 0:  # below zero, clean text would be fitted beyond its share
+            value, total = value + rest, total + slope - prior * gradient(chance)
+        return value + PENALTY / 2 * parameters @ parameters, total + PENALTY * parameters
+
+    return risk
+
+
+def _margins(batch: pa.RecordBatch, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of each feature found, and each row's margin."""
+    found = batch.column("found")
+    rows = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())
+    columns = found.flatten().to_numpy()
+    return rows, columns, np.bincount(rows, parameters[columns], len(batch)) + parameters[-1]
+
+
+def _mean_loss(matrix: DataFrame, n: int, width: int) -> Risk:
+    """Mean loss of all rows taken as clean: summed within each partition, then by Spark."""
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(width + 2)
+            for batch in batches:
+                rows, columns, margin = _margins(batch, parameters)
+                chance = _sigmoid(margin)
+                total[:width] += np.bincount(columns, chance[rows], width)
+                total[width:] += chance.sum(), np.logaddexp(0, margin).sum()
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["place", "value"])
+
+        found = matrix.mapInArrow(sums, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+        total = np.zeros(width + 2)
+        total[found["place"]] = found["value"] / n
+        return total[-1], total[:-1]
+
+    return loss
+
+
+def _balanced_bias(matrix: DataFrame, parameters: np.ndarray, n: int, prior: float) -> float:
+    """The bias at which the mean chance of all rows is the class prior, from counts of rounded margins."""
+
+    def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margin, count = np.unique(np.round(_margins(batch, parameters)[2].clip(-50, 50), 2), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(margin), pa.array(count)], names=["margin", "n"])
+
+    found = matrix.mapInArrow(rounded, "margin double, n bigint").groupBy("margin").agg(F.sum("n").alias("n")).toPandas()
+    low, high = -80.0, 80.0
     for _ in range(40):
-        bias = (low + high) / 2
-        low, high = (bias, high) if in_unlabelled @ _sigmoid(margin + bias) < prior else (low, bias)
-    return average[:-1], bias
+        shift = (low + high) / 2
+        low, high = (shift, high) if (found["n"] * _sigmoid(found["margin"].to_numpy() + shift)).sum() < prior * n else (low, shift)
+    return parameters[-1] + shift
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, text_col: str = "text", id_col: str = "doc_id") -> ToxicityModel:
     """Fit the classifier on the documents whose ids are ``usable`` (a condition on ``doc_id``).
 
-    Only toxic labels are used as examples. The other labels give no more than
-    the class prior: the toxic share of labelled documents.
+    Only toxic labels are used as examples, about ``MAX_POSITIVE`` at most. The
+    other labels give no more than the class prior: the toxic share of labelled
+    documents. All usable documents are the unlabelled text; features are counted
+    and the loss is summed over all of them. Without a toxic example every text
+    gets the same low score.
     """
+    nothing = ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
     known = labels.where(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled, toxic = known.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
-    ids = docs.select(F.col(id_col).alias("doc_id")).where(usable).distinct()
+        return nothing
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(usable)
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) / float(1 << 53)
-    chosen = known.where((F.col("toxic") == 1) & (uniform < MAX_POSITIVE / toxic)).select("doc_id", F.lit(1).alias("positive"), F.lit(0).alias("unlabelled"))
-    others = ids.where(uniform < MAX_UNLABELLED / max(ids.count(), 1)).select("doc_id", F.lit(0).alias("positive"), F.lit(1).alias("unlabelled"))
-    chosen = chosen.unionByName(others).groupBy("doc_id").agg(F.max("positive").alias("positive"), F.max("unlabelled").alias("unlabelled"))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    examples = join_lookup(texts, materialize(chosen, "toxic-chosen"), ["doc_id"]).select("text", "positive", "unlabelled")
-    examples = materialize(examples, "toxic-examples")
-
-    positives, others = examples.agg(F.sum("positive"), F.sum("unlabelled")).first()
+    chosen = materialize(known.where((F.col("toxic") == 1) & (uniform < MAX_POSITIVE / toxic)).select("doc_id"), "toxic-chosen")
+    examples = materialize(join_lookup(texts, chosen, ["doc_id"], "left_semi").select("text"), "toxic-examples")
+    positives, others = examples.count(), texts.count()
     if not positives:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
-    counts = examples.mapInArrow(_count_features, "feature bigint, positive bigint, unlabelled bigint")
-    counts = counts.groupBy("feature").agg(F.sum("positive").alias("positive"), F.sum("unlabelled").alias("unlabelled"))
-    expected = F.col("unlabelled") * (positives / max(others, 1))
-    excess = (F.col("positive") - expected) / F.sqrt(expected + 1)
-    best = counts.where((F.col("positive") >= 3) & (excess >= MIN_EXCESS)).orderBy(excess.desc(), "feature").limit(MAX_FEATURES)
-    features = np.sort(best.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
-    model = ToxicityModel(features, np.zeros(len(features)), 0.0)
+        return nothing
+    prior = min(max(toxic / labelled, 0.001), 0.5)
+
+    # Features of the examples, of which there are only so many; then how often all documents have them.
+    own = examples.mapInArrow(_distinct_features, "feature bigint").groupBy("feature").agg(F.count(F.lit(1)).alias("n")).where("n >= 3").toPandas()
+    own = own.assign(feature=own["feature"].to_numpy(np.int64).view(np.uint64)).sort_values("feature")
+    candidates = ToxicityModel(own["feature"].to_numpy(), np.zeros(len(own)), 0.0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, total = candidates.filter(), np.zeros(len(candidates.features), np.int64)
+        for batch in batches:
+            for _, piece in pieces(batch.column("text")):
+                total += np.bincount(candidates.find(piece, present)[1], minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["place", "n"])
+
+    found = texts.select("text").mapInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    everywhere = np.zeros(len(own))
+    everywhere[found["place"]] = found["n"]
+    expected = everywhere * (positives / others)
+    features = candidates.features[(own["n"].to_numpy() - expected) / np.sqrt(expected + 1) >= MIN_EXCESS]
+    model, width = ToxicityModel(features, np.zeros(len(features)), 0.0), len(features)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = model.filter()
         for batch in batches:
-            for row, piece in pieces(batch.column("text")):
+            for _, piece in pieces(batch.column("text")):
                 text, feature = model.find(piece, present)
                 limits = np.searchsorted(text, np.arange(len(piece) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(limits), pa.array(feature.astype(np.int32)))
-                marks = [batch.column(c).slice(row, len(piece)) for c in ("positive", "unlabelled")]
-                yield pa.RecordBatch.from_arrays([*marks, lists], names=["positive", "unlabelled", "found"])
-
-    matrix = examples.mapInArrow(places, "positive int, unlabelled int, found array<int>").toPandas()
-    lengths = matrix["found"].map(len).to_numpy()
-    columns = np.concatenate([np.empty(0, np.int64), *matrix["found"]]).astype(np.int64)
-    prior = min(max(toxic / labelled, 0.001), 0.5)
-    marks = [matrix[c].to_numpy(np.float64) for c in ("positive", "unlabelled")]
-    weights, bias = fit_nnpu(np.repeat(np.arange(len(matrix)), lengths), columns, *marks, prior, len(features))
-    return ToxicityModel(features, weights, bias)
+                yield pa.RecordBatch.from_arrays([lists], names=["found"])
+
+    toxic_rows = examples.mapInArrow(places, "found array<int>").toPandas()["found"]
+    columns = np.concatenate([np.empty(0, np.int64), *toxic_rows]).astype(np.int64)
+    matrix = materialize(texts.select("text").mapInArrow(places, "found array<int>"), "toxic-features")
+    start = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    places_of_toxic = np.repeat(np.arange(positives), toxic_rows.map(len).to_numpy()), columns, positives
+    parameters = minimise(nonnegative_risk(places_of_toxic, _mean_loss(matrix, others, width), prior, width), start)
+    return ToxicityModel(features, parameters[:-1], _balanced_bias(matrix, parameters, others, prior))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -123,8 +123,10 @@ def hash_words(words: Words, prefixes: tuple[int, ...] = ()) -> list[np.ndarray]
         if e[-1] > SEGMENT_BYTES:  # one very long word
             word = words.data[base : base + e[-1]]
             out[0][at] = xxhash.xxh64_intdigest(word.tobytes())
-            for n, hashes in zip(prefixes, out[1:], strict=True):
-                hashes[at] = xxhash.xxh64_intdigest(word[:n].tobytes(), n)
+            up = _powers(SEGMENT_BYTES)[0]
+            for n, hashes in zip(prefixes, out[1:], strict=True):  # as for other words below
+                beginning = (word[:n].astype(np.uint64) + np.uint64(1)) * up[:n]
+                hashes[at] = mix(beginning.sum(keepdims=True) + np.uint64(n))[0]
             at = stop
             continue
         up, down = _powers(SEGMENT_BYTES)
