@@ -25,6 +25,7 @@ from twinpages.llm.sharding import assign_shards
 from twinpages.llm.simhash import keep_one_per_group, simhash_groups
 from twinpages.llm.token_files import read_token_files, token_positions, write_token_files
 from twinpages.llm.toxicity import toxicity, train_toxicity
+from twinpages.llm.words import hash_words, split_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string"
 WORDS = [a + b for a in "ka lo mi ren tus vor".split() for b in "ba de fin gol hus".split()]
@@ -77,6 +78,17 @@ def test_shards_are_gapless_and_hold_every_row(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_repeated_rows_are_split_and_pairs_of_copies_are_not(spark):
+    rows = [(i, sentence(i // 2, 40 + i // 2 % 30)) for i in range(2_000)] + [(5_000, sentence(9_000, 300))] * 2_000
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8).collect()
+    sizes = {s: sum(r.size for r in placed if r.shard == s) for s in range(8)}
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+    for shard in sizes:
+        slots = sorted(r.slot for r in placed if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    assert len(placed) == len(rows) and len({(r.text, r.shard) for r in placed if r.doc_id < 2_000}) == 1_000
+
+
 def test_mix_comes_near_its_targets_and_is_repeatable(docs):
     mixed = mix_sources(docs).cache()
     rows = mixed.collect()
@@ -239,6 +251,11 @@ def test_classifiers_on_held_out_documents(spark):
     assert sum((r.score >= 0.5) == bool(r.quality) for r in good) >= 0.97 * len(good)
 
 
+def test_beginnings_of_very_long_words_match_those_of_short_ones():
+    long, short = (hash_words(split_words(pa.array([t])), (4, 6)) for t in ("abcdef" + "x" * 200_000, "abcdefgh"))
+    assert [h[0] for h in long[1:]] == [h[0] for h in short[1:]] and long[0][0] != short[0][0]
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     for result in (exact_copies(none), simhash_groups(none, 4, 4), assign_shards(none), mix_sources(none), without_repeated_lines(none)):
