@@ -37,7 +37,7 @@ def coefficients_for(count: int, seed: int = 42) -> tuple[tuple[int, int], ...]:
     return DEFAULT_COEFFICIENTS + extra
 
 
-def hash_function(a: int, b: int) -> Callable[[Column], Column]:
+def _hash_function(a: int, b: int) -> Callable[[Column], Column]:
     """``((1 + i) * a + b) mod p`` of an index column, in 64-bit integers."""
 
     def apply(i: Column) -> Column:
@@ -52,7 +52,7 @@ def minhash_signature(indices: Column, coefficients=DEFAULT_COEFFICIENTS) -> Col
     An empty or null set gives a null signature: it has no minimum, and a
     join on it would match nothing.
     """
-    values = [F.array_min(F.transform(indices, hash_function(a, b))) for a, b in coefficients]
+    values = [F.array_min(F.transform(indices, _hash_function(a, b))) for a, b in coefficients]
     return F.when(F.size(indices) > 0, F.array(*values))
 
 
