@@ -33,7 +33,7 @@ from twinpages.operators.joins import shuffle_join
 from twinpages.session import materialize
 
 #: Bytes of text aligned at a time; a longer text is aligned by itself.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 # How byte-level tokenizers split a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

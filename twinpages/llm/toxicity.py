@@ -92,7 +92,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 Risk = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimise(risk: Risk, start: np.ndarray, steps: int = 40, memory: int = 8) -> np.ndarray:
+def minimise(risk: Risk, start: np.ndarray, steps: int = 15, memory: int = 8) -> np.ndarray:
     """Parameters of least risk by limited-memory BFGS; ``risk`` gives value and gradient."""
     at, (value, slope) = start, risk(start)
     moves: list[tuple[np.ndarray, np.ndarray]] = []

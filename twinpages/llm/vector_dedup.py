@@ -168,7 +168,7 @@ def near_duplicate_vectors(
     components = connected_components(links.select("node", "root"), "node", "root")
     joined = shuffle_join(shuffle_join(classes.drop("vector"), counts, "node", "left"), components, "node", "left")
     joined = materialize(joined.withColumn("component", F.coalesce("component", "node")), "vector-components")
-    names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = materialize(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "vector-names")
     found = shuffle_join(joined, names, "component").select("same", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
     out = shuffle_join(named.select("id", "same"), found, "same", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
