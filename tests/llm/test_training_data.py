@@ -4,17 +4,19 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from twinpages.llm import decontamination
-from twinpages.llm.decontamination import find_overlaps, without_benchmark_passages
-from twinpages.llm.exact_dedup import exact_copies
+from twinpages.llm.decontamination import SeedIndex, find_overlaps, without_benchmark_passages
+from twinpages.llm.exact_dedup import _partition_filters, exact_copies, repeated_fingerprints
 from twinpages.llm.license_rules import Rule, all_rules
 from twinpages.llm.license_scan import LicenseScanner, scan_licenses
 from twinpages.llm.line_dedup import without_repeated_lines
@@ -52,6 +54,17 @@ def test_exact_copies_equal_grouping_by_normalised_text(docs):
     assert {r[0]: tuple(r[1:]) for r in exact_copies(docs).collect()} == want
 
 
+def test_repeated_fingerprints_are_counted_over_many_batches(spark):
+    """Filters of several partitions and of many small batches merge to the counts of a plain count."""
+    values = [random.Random(i).randrange(300) << 30 for i in range(2_000)]
+    want = {v: n for v, n in Counter(values).items() if n > 1}
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint bigint").repartition(5)
+    assert dict(map(tuple, repeated_fingerprints(table).collect())) == want
+    batches = [pa.RecordBatch.from_arrays([pa.array(values[i : i + 7], pa.int64())], ["fingerprint"]) for i in range(0, 2_000, 7)]
+    (whole,) = _partition_filters(1)(iter(batches))
+    assert sum(np.frombuffer(whole.column("counts")[0].as_py(), np.int64)) == 2_000
+
+
 def brute_fingerprint(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
     shingles = [" ".join(words[i : i + 4]) for i in range(len(words) - 3)] or [" ".join(words)] * bool(words)
@@ -154,6 +167,42 @@ def test_passages_around_a_replaced_middle_are_both_found(spark):
     assert [tuple(o) for o in find_overlaps(docs, benchmark).first().overlaps] == [(7, 0, 15, 15), (7, 35, 15, 15)]
 
 
+def test_overlaps_equal_a_sliding_search_of_repetitive_texts(spark):
+    """Few different words, so that texts meet items at many shifts."""
+    rng = random.Random(5)
+    texts = [rng.choices("abcd", [4, 2, 1, 1], k=rng.randint(0, 45)) for _ in range(60)]
+    items = [rng.choices("abcd", [4, 2, 1, 1], k=rng.randint(8, 25)) for _ in range(6)]
+
+    def shared_words(text, item):
+        """Words of the text in any stretch of 10 or more that agrees with the item to four fifths, ends agreeing."""
+        words = set()
+        for shift in range(-len(item), len(text)):
+            same = {i: text[i] == item[i - shift] for i in range(max(0, shift), min(len(text), len(item) + shift))}
+            for start, stop in combinations([*same, max(same, default=-1) + 1], 2):
+                if stop - start >= 10 and 5 * sum(same[i] for i in range(start, stop)) >= 4 * (stop - start):
+                    words.update(range(start, stop))
+        return words
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    found = {}
+    for row in find_overlaps(docs, benchmark).collect():
+        for o in row.overlaps:
+            found.setdefault((row.doc_id, o.item_id), []).append(range(o.start_word, o.start_word + o.n_words))
+    want = {(i, j): words for i, t in enumerate(texts) for j, item in enumerate(items) if (words := shared_words(t, item))}
+    assert found.keys() == want.keys() and len(want) > 20
+    for pair, passages in found.items():
+        covered = [i for passage in passages for i in passage]
+        assert len(covered) == len(set(covered)) and set(covered) <= want[pair]
+
+
+def test_a_word_repeated_without_end_is_one_passage():
+    index = SeedIndex.build([7], ["the " * 50])
+    filters = [np.unpackbits(packed).astype(bool) for _, _, packed in index.seeds]
+    found = index.find(pa.array(["the " * 32_000, None, "a " * 40]), filters)
+    assert found == [[{"item_id": 7, "start_word": 0, "n_words": 32_000, "matching_words": 32_000}], [], []]
+
+
 def test_large_benchmark_is_searched_block_by_block(spark, docs, monkeypatch):
     items = [(i, sentence(s, 30 + s)) for i, s in enumerate(range(3, 9))] + [(9, sentence(3, 33)), (10, None)]
     benchmark = spark.createDataFrame(items, "item_id int, text string")

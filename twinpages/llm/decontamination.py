@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ MIN_SIMILARITY = 0.8
 _SHARE = Fraction(str(MIN_SIMILARITY))
 #: Benchmark words sent to the executors at a time; a larger benchmark is searched in several blocks.
 BLOCK_WORDS = 1_000_000
+#: Seed hits held in memory at a time; all are used.
+HITS_AT_A_TIME = 4_000_000
 
 _FILTER_BITS = 22
 OVERLAPS = "array<struct<item_id:bigint,start_word:bigint,n_words:bigint,matching_words:bigint>>"
@@ -73,28 +76,61 @@ class SeedIndex:
         words = split_words(texts, ALPHANUMERIC)
         hashes, text = hash_words(words)[0], words.text_of_word
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        aligned = []
+        aligned = [np.empty(0, np.int64)]
+        shifts = len(hashes) + len(self.hashes) + 1
         for mask, (codes, places, _), present in zip(MASKS, self.seeds, filters, strict=True):
             own = seed_hashes(hashes, mask)
             at = np.flatnonzero(present[own >> np.uint64(64 - _FILTER_BITS)])
             at = at[text[at] == text[at + len(mask) - 1]]
             low, high = np.searchsorted(codes, own[at], "left"), np.searchsorted(codes, own[at], "right")
-            runs = high - low
-            hit = np.repeat(at, runs)
-            place = places[np.repeat(low - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs) + np.arange(len(hit))]
-            item = np.searchsorted(self.first, place, "right") - 1
-            aligned.append(np.stack([text[hit], item, hit - place], axis=1))
-        for t, item, shift in np.unique(np.concatenate(aligned), axis=0).tolist():
-            start = max(int(words.first[t]), int(self.first[item]) + shift)
-            stop = min(int(words.first[t + 1]), int(self.first[item + 1]) + shift)
-            same = hashes[start:stop] == self.hashes[start - shift : stop - shift]
-            for a, b in separate_overlaps(same):
-                found[t].append(
-                    {"item_id": self.item_ids[item], "start_word": start + a - int(words.first[t]), "n_words": b - a, "matching_words": int(same[a:b].sum())}
-                )
+            # Hits of a repetitive text are many, but fall on few alignments, so those are taken from a bounded number at a time.
+            runs = np.cumsum(high - low)
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(runs // HITS_AT_A_TIME)) + 1):
+                n = (high - low)[part]
+                hit = np.repeat(at[part], n)
+                place = places[np.repeat(low[part] - (np.cumsum(n) - n), n) + np.arange(len(hit))]
+                item = np.searchsorted(self.first, place, "right") - 1
+                aligned.append(np.unique((text[hit] * len(self.item_ids) + item) * shifts + hit - place + len(self.hashes)))
+        alignments = np.unique(np.concatenate(aligned))
+        for pair, own_shifts in groupby(alignments.tolist(), lambda a: a // shifts):
+            t, item = divmod(pair, len(self.item_ids))
+            passages, known = [], {}
+            for shift in (a % shifts - len(self.hashes) for a in own_shifts):
+                start = max(int(words.first[t]), int(self.first[item]) + shift)
+                stop = min(int(words.first[t + 1]), int(self.first[item + 1]) + shift)
+                same = hashes[start:stop] == self.hashes[start - shift : stop - shift]
+                key = same.tobytes()
+                if key not in known:
+                    known[key] = separate_overlaps(same)
+                passages += [(start + a - int(words.first[t]), same[a:b]) for a, b in known[key]]
+            found[t] += [
+                {"item_id": self.item_ids[item], "start_word": start, "n_words": n, "matching_words": matching}
+                for start, n, matching in merged_passages(passages)
+            ]
         return found
 
 
+def merged_passages(passages: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int]]:
+    """First word, length and agreeing words of passages ``(first word, which words agree)``, those that overlap made one.
+
+    A repeated word meets an item at every shift; that is one passage.
+    """
+    if not passages:
+        return []
+    passages = sorted(passages, key=lambda p: p[0])
+    starts = np.array([start for start, _ in passages])
+    reach = np.maximum.accumulate(starts + [len(same) for _, same in passages])
+    opens = [0, *(np.flatnonzero(starts[1:] >= reach[:-1]) + 1).tolist(), len(passages)]
+    merged = []
+    for i, j in pairwise(opens):
+        first = int(starts[i])
+        agrees = np.zeros(int(reach[j - 1]) - first, bool)
+        for start, same in passages[i:j]:
+            agrees[start - first : start - first + len(same)] |= same
+        merged.append((first, len(agrees), int(agrees.sum())))
+    return merged
+
+
 def longest_overlap(same: np.ndarray) -> tuple[int, int] | None:
     """Limits of the longest stretch of ``MIN_WORDS`` or more that is at least ``MIN_SIMILARITY`` similar.
 
@@ -146,7 +182,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """``docs`` with ``overlaps``: every passage shared with a benchmark item.
 
     An overlap has at least ``MIN_WORDS`` words, of which ``MIN_SIMILARITY`` or
-    more agree in place. Words are runs of letters and digits, A-Z lower-cased.
+    more agree in place. Passages of an item that overlap in the document are
+    one, whose matching words agree in any of them. Words are runs of letters and digits, A-Z lower-cased.
     Items shorter than that can't be found, and neither can null texts; their
     rows stay, with an empty list. The benchmark is the query set: it is sent
     to the executors in blocks of bounded size, and every block searches all

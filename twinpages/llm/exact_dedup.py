@@ -52,12 +52,22 @@ FILTER_SCHEMA = "segment int, quotients binary, runs binary, remainders binary,
 def _partition_filters(segments: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, counted = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            new = batch.column(0).to_numpy().astype(np.uint64)
+        waiting: list[np.ndarray] = []
+
+        def merge() -> None:
+            nonlocal found, counted
+            new = np.concatenate([np.empty(0, np.uint64), *waiting])
             quotients, runs, remainders, counted = build_filter(
                 np.concatenate([found, new]), np.concatenate([counted, np.ones(len(new), np.int64)])
             )
             found = read_filter(quotients, runs, remainders)
+            waiting.clear()
+
+        for batch in batches:
+            waiting.append(batch.column(0).to_numpy().astype(np.uint64))
+            if sum(map(len, waiting)) > len(found):  # the filter has doubled, so it is sorted a logarithmic number of times
+                merge()
+        merge()
         segment = ((found >> np.uint64(REMAINDER_BITS)) * np.uint64(segments) >> np.uint64(QUOTIENT_BITS)).astype(np.int64)
         rows = []
         for s, at in zip(*np.unique(segment, return_index=True), strict=True):
