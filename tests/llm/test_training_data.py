@@ -228,6 +228,30 @@ def test_later_runs_of_lines_are_removed_whole(spark):
     assert got == {0: (texts[0], []), 1: (texts[1], []), 2: ("e", [0, 1]), 3: (None, []), 4: ("", [])}
 
 
+@pytest.mark.parametrize("longest", [1, 4, 14])
+def test_removed_lines_equal_a_search_of_all_stretches(spark, longest):
+    """Documents made of a few lines, so that runs repeat in part, within a document and with other neighbours."""
+    rng = random.Random(longest)
+    lines = [sentence(900 + i, rng.randint(1, longest)) for i in range(7)] + [" "]
+    runs = [rng.choices(lines, k=rng.randint(2, 9)) for _ in range(6)]
+    texts = [[line for _ in range(rng.randint(0, 5)) for line in rng.choice([*runs, rng.choices(lines, k=3)])] for _ in range(40)]
+    least, seen, want = 12, set(), {}
+    for doc, text in enumerate(texts):
+        full = [i for i, line in enumerate(text) if line.strip()]
+        lost = set()
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = tuple(text[i] for i in full[a : b + 1])
+                if sum(len(line.split()) for line in run) >= least:
+                    if run in seen:
+                        lost.update(range(full[a], full[b] + 1))
+                    seen.add(run)
+        want[doc] = sorted(lost)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.removed_lines for r in without_repeated_lines(docs, least).collect()}
+    assert got == want and any(want.values())
+
+
 def test_documents_that_lose_no_lines_are_listed_too(spark, tmp_folder):
     long = sentence(600, 60)
     texts = [f"a\n{long}", f"{long}\nb", "c\nd", "", None]

@@ -1,15 +1,15 @@
 """Removal of repeated runs of lines, found by winnowing over line hashes.
 
 A window is the shortest stretch of lines from some line on that holds a given
-number of words. The line with the smallest hash in each window is its
-fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so any two
-runs of that length have fingerprints in common. Fingerprints whose line is
-selected at one place only are dropped, and with them most windows. The windows
-around the others are joined on their content with the first place where it
-stands. Windows reach right from each line and left from each line, which
-extends a match to both ends of the repeated run. No two places are paired
-with each other but with the first one, so a passage that many documents
-share costs one row for each. All of it is DataFrame functions.
+number of words. The line with the smallest hash in each window is selected as
+a fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so any two
+copies of a run of that length have a fingerprint at the same line of the run.
+Fingerprints that stand at several places are joined, and only around those are
+lines compared: a match is extended to the left and to the right until it holds
+enough words, in every way that keeps the fingerprint inside. Each stretch is
+matched with the first place where it stands, not with all others, so a passage
+that many documents share costs one row for each. All of it is DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinpages.operators.joins import join_lookup, shuffle_join
+from twinpages.operators.set_groups import content_key
 from twinpages.session import materialize
 
 #: Shortest repeated run that is removed, in words.
@@ -27,46 +28,60 @@ _PLACE = ["line_doc", "line_text"]
 
 
 def _lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """Each line with words, once per document: place, hash and running word counts before and after it."""
+    """Each line with words, once per document: place, 128-bit hash and number of words."""
     lines = F.transform(
         F.split(text_col, "\n"),
-        lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")),
+        lambda line, i: F.struct(i.alias("line"), content_key(F.array(F.trim(line))).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")),
     )
     listed = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("line_doc"), F.xxhash64(text_col).alias("line_text"), F.filter(lines, lambda x: x["words"] > 0).alias("lines")
     )
-    rows = listed.dropDuplicates(_PLACE).select(*_PLACE, F.inline("lines"))
-    upto = F.sum("words").over(Window.partitionBy(*_PLACE).orderBy("line"))
-    return rows.withColumn("after", upto).withColumn("before", F.col("after") - F.col("words"))
+    return listed.dropDuplicates(_PLACE).select(*_PLACE, F.inline("lines"))
 
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """Windows to the right and to the left of each line: first and last line, fingerprint, its ``spot`` in the corpus and a content hash."""
+def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """The lines selected by some window, each with ``around``: itself and the lines on both sides that a match may need.
+
+    Those are the lines with fewer than ``min_words`` between them and the
+    fingerprint, the words of one of the two counted in.
+    """
     document = Window.partitionBy(*_PLACE)
-    # A left window that falls short without its last line is the right window of its first line, and is left out.
-    sides = {
-        "right": (document.orderBy("before").rangeBetween(Window.currentRow, min_words - 1), F.lit(0)),
-        "left": (document.orderBy("after").rangeBetween(-(min_words - 1), Window.currentRow), F.col("words")),
-    }
-    windows = [
-        F.struct(
-            F.min("line").over(frame).alias("start"),
-            F.max("line").over(frame).alias("end"),
-            F.min(F.struct("hash", "line")).over(frame).alias("lowest"),
-            F.collect_list("hash").over(frame).alias("content"),
-            (F.max("after").over(frame) - F.min("before").over(frame) - spare).alias("n_words"),
-        ).alias(side)
-        for side, (frame, spare) in sides.items()
-    ]
-    rows = lines.select(*_PLACE, *windows).select(*_PLACE, F.inline(F.array("right", "left")))
-    return rows.where(F.col("n_words") >= min_words).select(
-        *_PLACE,
-        "start",
-        "end",
-        F.col("lowest.hash").alias("fingerprint"),
-        F.xxhash64(*_PLACE, "lowest.line").alias("spot"),
-        F.xxhash64("content").alias("content"),
-    )
+    after = F.sum("words").over(document.orderBy("line"))
+    counted = lines.withColumn("after", after).withColumn("before", F.col("after") - F.col("words"))
+    reach = min_words - 1
+    window = document.orderBy("before").rangeBetween(Window.currentRow, reach)
+    full = F.max("after").over(window) - F.col("before") >= min_words
+    windows = counted.withColumn("selected", F.when(full, F.min(F.struct("hash", "line")).over(window)["line"]))
+    line = F.struct("line", "hash", "before", "after")
+    sides = [F.collect_list(line).over(document.orderBy(c).rangeBetween(-reach, reach)).alias(f"by_{c}") for c in ("before", "after")]
+    selections = F.collect_set("selected").over(document.orderBy("before").rangeBetween(-reach, Window.currentRow))
+    reached = windows.select(*_PLACE, "line", "hash", *sides, selections.alias("selections"))
+    selected = reached.where(F.array_contains("selections", F.col("line")))
+    return selected.select(*_PLACE, "line", "hash", F.array_sort(F.array_union("by_before", "by_after")).alias("around"))
+
+
+def _stretches(min_words: int) -> Column:
+    """Ways to extend a fingerprint to a stretch of ``min_words``, as short as its start or its end allows: ``start, end, content``."""
+
+    def enough(first: Column, last: Column) -> Column:
+        return last["after"] - first["before"] >= min_words
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def numbers(lines: Column) -> Column:
+        return F.transform(lines, lambda x: x["line"])
+
+    def content(s: Column) -> Column:
+        inside = F.filter("around", lambda x: x["line"].between(s["start"], s["end"]))
+        return content_key(F.transform(inside, lambda x: x["hash"]))
+
+    left = F.filter("around", lambda x: x["line"] <= F.col("line"))
+    right = F.filter("around", lambda x: x["line"] >= F.col("line"))
+    from_starts = F.transform(left, lambda a: stretch(a["line"], F.array_min(numbers(F.filter(right, lambda b: enough(a, b))))))
+    from_ends = F.transform(right, lambda b: stretch(F.array_max(numbers(F.filter(left, lambda a: enough(a, b)))), b["line"]))
+    whole = F.filter(F.array_union(from_starts, from_ends), lambda s: s["start"].isNotNull() & s["end"].isNotNull())
+    return F.transform(whole, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), content(s).alias("content")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -74,17 +89,18 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text_col: st
 
     The order of the corpus is that of ids, then of lines; null ids come first.
     """
-    windows = materialize(_windows(_lines(docs, text_col, id_col), min_words), "line-windows")
-    spots = windows.groupBy("fingerprint").agg(F.min("spot").alias("low"), F.max("spot").alias("high"))
-    shared = spots.where(F.col("low") < F.col("high")).select("fingerprint")
-    # What repeats grows with the corpus, so these joins shuffle at every size; adaptive execution splits hot keys.
-    candidates = shuffle_join(windows.drop("spot"), shared, "fingerprint", "left_semi")
-    candidates = materialize(candidates, "line-candidates")
+    selected = fingerprints(materialize(_lines(docs, text_col, id_col), "lines"), min_words)
+    spot = F.struct(*_PLACE, "line")
+    spots = selected.groupBy("hash").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
+    shared = materialize(spots.where(F.col("low") < F.col("high")).select("hash"), "line-fingerprints")
+    # Stretches are made where the fingerprints are read, so their surroundings aren't shuffled if the shared ones are few.
+    matches = join_lookup(selected, shared, ["hash"], "left_semi")
+    stretches = materialize(matches.select(*_PLACE, F.inline(_stretches(min_words))).distinct(), "line-stretches")
+    # What repeats grows with the corpus, so this join shuffles at every size; adaptive execution splits hot keys.
     place = F.struct(*_PLACE, "start")
-    content = ["fingerprint", "content"]
-    first = candidates.groupBy(*content).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = stretches.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = materialize(first.where(F.col("first") < F.col("last")).drop("last"), "line-first-places")
-    later = shuffle_join(candidates, first, content).where(place > F.col("first"))
+    later = shuffle_join(stretches, first, "content").where(place > F.col("first"))
     removed = later.select(*_PLACE, F.explode(F.sequence("start", "end")).alias("line")).distinct()
     return removed.groupBy(*_PLACE).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
 
@@ -94,7 +110,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS, text
 
     A run of lines with ``min_words`` or more words is removed wherever it
     stands after its first place in the corpus, in the same document too.
-    Lines are compared without blanks at their ends. Blank lines don't break a
+    Lines are compared by 128-bit hashes, without blanks at their ends. Blank lines don't break a
     run and go with it. Documents without repeats, null texts among them, stay
     as they are with an empty list; rows that repeat an id with the same text
     are one document. A column named ``removed_lines``, ``line_doc`` or
