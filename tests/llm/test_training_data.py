@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from twinpages.llm import decontamination
 from twinpages.llm.decontamination import SeedIndex, find_overlaps, without_benchmark_passages
 from twinpages.llm.exact_dedup import _partition_filters, exact_copies, repeated_fingerprints
-from twinpages.llm.license_rules import Rule, all_rules
+from twinpages.llm.license_rules import CLAUSES, Rule, all_rules
 from twinpages.llm.license_scan import LicenseScanner, scan_licenses
 from twinpages.llm.line_dedup import without_repeated_lines
 from twinpages.llm.mixing import mix_sources, repeat_copies
@@ -310,6 +310,18 @@ def test_licence_rules_find_all_that_their_patterns_accept():
     assert missed == []
 
 
+def test_licence_clauses_are_found_whole_and_near_misses_left():
+    clauses = [line.split("; ") for line in CLAUSES.strip().splitlines()]
+    for label, keywords, clause in clauses:
+        assert set(keywords.split()) <= set(clause.split()), clause
+        rule = Rule(label, tuple(keywords.split()), clause, 40, 0.95)
+        spellings = Rule("none", ("license", "licensed", "licenses"), "(?!)", 0, 0.0)
+        near_miss = " ".join([*clause.split()[:-1], "otherwise"])
+        found = LicenseScanner([rule, spellings]).scan(pa.array([f"Note: {clause.capitalize()}.", near_miss]))
+        assert [[d["label"] for d in row["detections"]] for row in found] == [[label], []], clause
+    assert len({clause for _, _, clause in clauses}) == len(clauses) > 100
+
+
 def test_classifiers_on_held_out_documents(spark):
     rows = []
     for i in range(400):

@@ -132,6 +132,115 @@ non-commercial; commercial; for non commercial use only|not for commercial use
 non-commercial; research purposes; for research purposes only
 """
 
+#: label; keywords; words of a clause that this licence has and others lack
+CLAUSES = """
+mit; sublicense furnished; publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so
+mit; substantial portions; this permission notice shall be included in all copies or substantial portions of the software
+mit; noninfringement merchantability; warranties of merchantability fitness for a particular purpose and noninfringement
+x11; consortium advertising; the name of the x consortium shall not be used in advertising or otherwise to promote the sale
+isc; disclaims regard; the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness
+0bsd; distribute fee; permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+bsd; redistributions binary reproduce; redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd; redistribution modification permitted; redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd; substitute procurement; procurement of substitute goods or services loss of use data or profits or business interruption
+bsd-3-clause; neither endorse; neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+bsd-3-clause; university endorse; neither the name of the university nor the names of its contributors may be used to endorse or promote
+bsd-4-clause; acknowledgement developed; must display the following acknowledgement this product includes software developed by
+apache-1.1; documentation acknowledgment; the end user documentation included with the redistribution if any must include the following acknowledgment
+apache-2.0; compliance obtain; you may not use this file except in compliance with the license you may obtain a copy of the license at
+apache-2.0; governing limitations; see the license for the specific language governing permissions and limitations under the license
+apache-2.0; agreed writing; unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache-2.0; attribution notices derivative; you must retain in the source form of any derivative works that you distribute all copyright patent trademark and attribution notices
+apache-2.0; prominent stating; you must cause any modified files to carry prominent notices stating that you changed the files
+apache-2.0; perpetual irrevocable reproduce; each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce
+gpl; verbatim permitted changing; everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed
+gpl; freedom share; the licenses for most software are designed to take away your freedom to share and change it
+gpl; hope useful; this program is distributed in the hope that it will be useful but without any warranty
+gpl; received program; you should have received a copy of the gnu general public license along with this program
+gpl-2.0; franklin boston; write to the free software foundation inc 51 franklin street fifth floor boston
+gpl-2.0; interactively commands; if the modified program normally reads commands interactively when run you must cause it
+gpl-2.0; derived charge; that in whole or in part contains or is derived from the program or any part thereof to be licensed as a whole at no charge
+gpl-3.0; copyleft works; the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-3.0; convey propagate; you may make run and propagate covered works that you do not convey without conditions
+gpl-3.0; technological covered; no covered work shall be deemed part of an effective technological measure
+gpl-3.0; installation authorization; installation information for a user product means any methods procedures authorization keys or other information
+lgpl; hope library; this library is distributed in the hope that it will be useful but without any warranty
+lgpl-2.1; designated libraries; this license the lesser general public license applies to some specially designated software packages typically libraries
+lgpl-2.1; linking executable; linking a work that uses the library with the library creates an executable that is a derivative of the library
+lgpl-3.0; combined linking; a combined work is a work produced by combining or linking an application with the library
+agpl-3.0; interacting remotely; must prominently offer all users interacting with it remotely through a computer network
+agpl-3.0; cooperation community; specifically designed to ensure cooperation with the community in the case of network server software
+gfdl; invariant cover; with no invariant sections no front cover texts and no back cover texts
+gfdl; manual textbook; the purpose of this license is to make a manual textbook or other functional and useful document free
+mpl-1.1; contents mozilla; the contents of this file are subject to the mozilla public license version 1 1
+mpl-1.1; original developer; the initial developer of the original code is
+mpl-2.0; incompatible secondary; this source code form is incompatible with secondary licenses
+mpl-2.0; file mpl; if a copy of the mpl was not distributed with this file you can obtain one at
+epl-1.0; recipient acceptance; any use reproduction or distribution of the program constitutes recipient s acceptance of this agreement
+epl-2.0; secondary conditions; this source code may also be made available under the following secondary licenses when the conditions
+cddl-1.0; covered executable; any covered software that you distribute or otherwise make available in executable form must also be made available in source code form
+eupl-1.2; eupl licensed; licensed under the eupl
+artistic-1.0; artistic semblance; the copyright holder maintains some semblance of artistic control over the development of the package
+artistic-2.0; arbitrary package; you are always permitted to make arbitrary fee based or free distribution of the package
+psf-2.0; psf licensee; psf hereby grants licensee a nonexclusive royalty free world wide license
+psf-2.0; python summary; a brief summary of the changes made to python
+php-3.01; php freely; this product includes php software freely available from
+openssl; openssl toolkit; this product includes software developed by the openssl project for use in the openssl toolkit
+openssl; cryptographic young; this product includes cryptographic software written by eric young
+zlib; misrepresented origin; the origin of this software must not be misrepresented you must not claim that you wrote the original software
+zlib; alter redistribute; permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely
+bsl-1.0; accompanying organization; any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+unlicense; detriment heirs; we make this dedication for the benefit of the public at large and to the detriment of our heirs and successors
+unlicense; anyone compile; anyone is free to copy modify publish use compile sell or distribute this software
+ncsa; redistributions disclaimers; redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimers
+postgresql; documentation agreement; permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement
+ofl-1.1; reserved font; no modified version of the font software may use the reserved font name
+ofl-1.1; sold itself font; neither the font software nor any of its individual components in original or modified versions may be sold by itself
+ofl-1.1; worldwide collaborative; to stimulate worldwide development of collaborative font projects
+ms-pl; patent contributor software; if you bring a patent claim against any contributor over patents that you claim are infringed by the software
+ms-rl; recipients file; for any file you distribute that contains code from the software in source code or binary format you must provide recipients the source code to that file
+osl-3.0; external deployment; the term external deployment means the use distribution or communication of the original work
+afl-3.0; academic licensed; licensed under the academic free license version 3 0
+upl-1.0; larger works; the larger works to which the software is contributed by such licensors
+busl-1.1; redistribute production; the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+busl-1.1; additional grant; the licensor may make an additional use grant above permitting limited production use
+sspl-1.0; service functionality; if you make the functionality of the program or a modified version available to third parties as a service
+elastic-2.0; hosted managed; you may not provide the software to third parties as a hosted or managed service
+elastic-2.0; circumvent key; you may not move change disable or circumvent the license key functionality in the software
+commons-clause; commons condition; the license granted to you under the license does not include and the license does not grant to you the right to sell the software subject to the commons clause condition
+odbl-1.0; contains database; contains information from a database which is made available here under the open database license
+odbl-1.0; openstreetmap contributors; openstreetmap contributors
+odc-by-1.0; contains attribution; contains information from a database which is made available under the odc attribution license
+pddl-1.0; rightsholder dedicates; the rightsholder permanently and irrevocably dedicates the work to the public domain
+cc0-1.0; affirmer waives; affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders
+cc0-1.0; extent associated; to the extent possible under law the person who associated cc0 with this work
+cc-by; appropriate indicate; you must give appropriate credit provide a link to the license and indicate if changes were made
+cc-by-sa; remix contributions; if you remix transform or build upon the material you must distribute your contributions under the same license as the original
+cc-by-nd; remix distribute; if you remix transform or build upon the material you may not distribute the modified material
+cc-by-nc; commercial purposes material; you may not use the material for commercial purposes
+cc-by-sa; commons additional; text is available under the creative commons attribution share alike license additional terms may apply
+openrail; restrictions referenced; use based restrictions as referenced in
+openrail; harming minors; for the purpose of exploiting harming or attempting to exploit or harm minors in any way
+llama; monthly active; greater than 700 million monthly active users in the preceding calendar month
+llama; built llama; prominently display built with llama
+gemma; gemma terms; gemma is provided under and subject to the gemma terms of use
+crown; crown copyright; crown copyright
+ogl-3.0; sector government; contains public sector information licensed under the open government licence v3 0
+us-government; employees duties; is a work of the united states government prepared by its employees as part of their official duties
+public-domain; ebook restrictions; this ebook is for the use of anyone anywhere at no cost and with almost no restrictions whatsoever
+public-domain; expired copyright; in the public domain because its copyright has expired
+proprietary; trade secrets; contains trade secrets and confidential information
+proprietary; reverse engineer; you may not reverse engineer decompile or disassemble
+proprietary; retrieval photocopying; stored in a retrieval system or transmitted in any form or by any means electronic mechanical photocopying
+proprietary; rewritten redistributed; this material may not be published broadcast rewritten or redistributed
+proprietary; express consent; may not be reproduced without the express written consent
+proprietary; licensed sold; this software is licensed not sold
+proprietary; redistribution prohibited; redistribution is strictly prohibited
+non-commercial; personal commercial; for personal non commercial use only
+non-commercial; academic educational; for academic and educational use only
+non-commercial; evaluation internal; for internal evaluation purposes only
+"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -149,8 +258,8 @@ def _table(text: str) -> list[list[str]]:
 
 
 def all_rules() -> list[Rule]:
-    """Notices, SPDX tags, links and names, in this order of priority."""
-    rules = [Rule(label, tuple(keywords.split()), pattern, 40, 0.95) for label, keywords, pattern in _table(NOTICES)]
+    """Notices and clauses, SPDX tags, links and names, in this order of priority."""
+    rules = [Rule(label, tuple(keywords.split()), pattern, 40, 0.95) for label, keywords, pattern in _table(NOTICES) + _table(CLAUSES)]
     for label, keywords, pattern, spdx in _table(NAMES):
         versioned = any(c.isdigit() for c in label)
         rules.append(Rule(label, tuple(keywords.split()), pattern, 20 if versioned else 10, 0.8 if versioned else 0.6))
