@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance, jaccard_similarity
 from twinpages.functions.minhash import DEFAULT_COEFFICIENTS
-from twinpages.operators.lsh import lsh_similarity_join
+from twinpages.operators.lsh import colliding_pairs, lsh_similarity_join, set_signatures
 from twinpages.operators.set_join import exact_similarity_join
 
 
@@ -140,3 +140,14 @@ def test_salting_hot_buckets_does_not_change_lsh_pairs(spark, monkeypatch):
     salted = sorted(tuple(r) for r in lsh_similarity_join(df, 0.3).collect())
     assert plain == salted
     assert plain
+
+
+def test_unlike_sets_of_a_crowded_bucket_are_dropped_within_the_join(spark):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(100_000), 200)) for _ in range(60)]
+    sets += [set(sorted(s)[k:]) for s in sets[:20] for k in (5, 59)]  # similarities 0.975 and 0.705
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets, start=1)], "set_key long, features array<int>")
+    signed = set_signatures(table, with_parity=True)
+    bucket = signed.withColumns({"band": F.lit(0), "bucket": F.lit(0)}).drop("signature")
+    found = {tuple(r) for r in colliding_pairs(bucket, "set_key", 0.7).collect()}
+    assert found == {(i, j) for i, j, _ in brute_force(sets, 0.3)}
