@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from twinpages.plans.evaluation import accuracy_evaluation, run_profile
@@ -46,3 +47,12 @@ def test_the_accuracy_check_is_skipped_above_its_cap(pages):
     skipped = accuracy_evaluation(articles, max_docs=11).first()
     assert skipped[:3] == (True, "sample size 12 > max_docs_bruteforce 11", 12) and set(skipped[3:]) == {None}
     assert accuracy_evaluation(articles, max_docs=12).first().recall == 1.0
+
+
+def test_few_wide_rows_share_a_row_group(spark):
+    numbers = "transform(sequence(1, 40000), x -> xxhash64(x, id)) AS numbers"  # 320 kB a row
+    stored = materialize(spark.range(0, 120, 1, 1).selectExpr("id", numbers), "wide", wide_rows=True)
+    (path,) = stored.inputFiles()
+    described = pq.ParquetFile(path.removeprefix("file://")).metadata
+    largest = max(described.row_group(i).total_byte_size for i in range(described.num_row_groups))
+    assert stored.count() == 120 and largest < 20 << 20

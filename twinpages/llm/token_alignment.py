@@ -242,7 +242,7 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str, text_col:
     tokenizer doesn't give back byte for byte. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    blocks = materialize(texts.mapInArrow(_aligned_blocks(byte_path, piece_path), _BLOCK_SCHEMA), "token-blocks")
+    blocks = materialize(texts.mapInArrow(_aligned_blocks(byte_path, piece_path), _BLOCK_SCHEMA), "token-blocks", wide_rows=True)
     partial = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "texts_of_pair")).alias("at", "x")).select("block", "at", "x.*")
     totals = partial.groupBy(F.col("pairs").alias("pair")).agg(F.sum("texts_of_pair").alias("total"))
     # One first id has at most as many pairs as the other vocabulary has ids.

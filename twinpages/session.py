@@ -100,14 +100,20 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def materialize(df, label: str):
+#: Parquet settings for rows of several MB. By default a file's writer looks at its memory after
+#: 100 rows only, and a reader then takes these rows up together.
+WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def materialize(df, label: str, wide_rows: bool = False):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Later steps that use the table several times read the written copy
     instead of recomputing it, and its lineage is cut, so a lost executor
-    does not send work back to the source scan.
+    does not send work back to the source scan. ``wide_rows`` keeps few rows
+    in memory at a time, for tables with long arrays in each row.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.options(**(WIDE_ROWS if wide_rows else {})).parquet(path)
     return spark.read.parquet(path)
