@@ -1,13 +1,15 @@
 import itertools
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance, jaccard_similarity
 from twinpages.functions.minhash import DEFAULT_COEFFICIENTS
-from twinpages.operators.lsh import colliding_pairs, lsh_similarity_join, set_signatures
+from twinpages.operators import set_join, set_sketches
+from twinpages.operators.lsh import colliding_pairs, lsh_similarity_join, set_signatures, verify_pairs
 from twinpages.operators.set_join import exact_similarity_join
 
 
@@ -151,3 +153,41 @@ def test_unlike_sets_of_a_crowded_bucket_are_dropped_within_the_join(spark):
     bucket = signed.withColumns({"band": F.lit(0), "bucket": F.lit(0)}).drop("signature")
     found = {tuple(r) for r in colliding_pairs(bucket, "set_key", 0.7).collect()}
     assert found == {(i, j) for i, j, _ in brute_force(sets, 0.3)}
+
+
+def word_like_sets(n):
+    """Sets of 60 to 120 of 400 numbers; every tenth differs from the one before in few of them."""
+    rng = random.Random(5)
+    sets = []
+    for i in range(n):
+        if i % 10 == 9:
+            changed = set(sets[-1])
+            changed ^= set(rng.sample(range(400), rng.randint(1, 40)))
+        else:
+            changed = set(rng.sample(range(400), rng.randint(60, 120)))
+        sets.append(sorted(changed))
+    return sets
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+@pytest.mark.parametrize("slice_bytes", [3 << 20, 4_000])
+def test_sketches_lose_no_similar_pair(spark, monkeypatch, threshold, slice_bytes):
+    monkeypatch.setattr(set_join, "PREFIX_JOIN_SETS", 0)
+    monkeypatch.setattr(set_sketches, "SLICE_BYTES", slice_bytes)
+    sets = [*word_like_sets(150), [], [1], [1], [1, 2], list(range(7)), list(range(10))]
+    got = exact_similarity_join(frame(spark, sets), threshold).collect()
+    assert {(r["page_id_a"], r["page_id_b"], r["jaccardDist"]) for r in got} == brute_force(sets, threshold)
+
+
+def test_large_scopes_fetch_few_unlike_sets(spark, monkeypatch):
+    """Sets that share many words, but are not similar, are told apart before they are fetched."""
+    fetched = []
+
+    def counted(candidates, *args):
+        fetched.append(candidates.count())
+        return verify_pairs(candidates, *args)
+
+    monkeypatch.setattr(set_join, "verify_pairs", counted)
+    pairs = exact_similarity_join(frame(spark, word_like_sets(1_200)), 0.3).count()
+    assert pairs > 50
+    assert fetched[0] <= 2 * pairs
