@@ -155,6 +155,20 @@ def test_unlike_sets_of_a_crowded_bucket_are_dropped_within_the_join(spark):
     assert found == {(i, j) for i, j, _ in brute_force(sets, 0.3)}
 
 
+@pytest.mark.parametrize("slice_rows", [20_000, 10])
+def test_large_unlike_sets_of_a_crowded_bucket_are_told_apart(spark, monkeypatch, slice_rows):
+    from twinpages.operators import set_groups
+
+    monkeypatch.setattr(set_groups, "SALT_SLICE_ROWS", slice_rows)
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(100_000), n)) for n in (3, 150, 700, 3_000, 4_000) * 5]
+    sets += [set(sorted(s)[len(s) * 28 // 100 :]) for s in sets[:10]]  # similarity 0.72, or 1 for the smallest
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets, start=1)], "set_key long, features array<int>")
+    bucket = set_signatures(table, with_parity=True).withColumns({"band": F.lit(0), "bucket": F.lit(0)}).drop("signature")
+    found = [tuple(r) for r in colliding_pairs(bucket, "set_key", 0.7).collect()]
+    assert sorted(found) == sorted((i, j) for i, j, _ in brute_force(sets, 0.3))
+
+
 def word_like_sets(n):
     """Sets of 60 to 120 of 400 numbers; every tenth differs from the one before in few of them."""
     rng = random.Random(5)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.functions.jaccard import jaccard_distance
 from twinpages.functions.minhash import DEFAULT_COEFFICIENTS, MINHASH_PRIME, band_keys, minhash_signature
+from twinpages.operators.crowded_buckets import parity_words, similar_in_buckets
 from twinpages.operators.factored_pairs import FactoredPairs
 from twinpages.operators.joins import join_lookup, shuffle_join
 from twinpages.operators.set_groups import across_set_pairs, collapse_sets, hot_sets, salted_group_pairs, within_set_pairs
+from twinpages.operators.set_sketches import element_hashes, parity_sketch
 from twinpages.session import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -36,35 +35,26 @@ def with_signature(
     return featurized.withColumn(out_col, minhash_signature(F.col(features_col), coefficients))
 
 
-#: Columns of a set's parity bits, 64 in each.
-PARITY_WORDS = tuple(f"__parity_{n}" for n in range(16))
-
-
-def _parity_words(element: Column) -> list[Column]:
-    """Aggregates that say for each of 1,024 bits whether an odd number of the elements hash to it."""
-    place = F.xxhash64(element)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
-    word = F.shiftrightunsigned(place, 6).bitwiseAND(F.lit(len(PARITY_WORDS) - 1))
-    return [F.bit_xor(F.when(word == n, bit).otherwise(F.lit(0).cast("bigint"))).alias(c) for n, c in enumerate(PARITY_WORDS)]
-
-
 def set_signatures(
     sets: DataFrame, coefficients=DEFAULT_COEFFICIENTS, set_col: str = "features", with_parity: bool = False
 ) -> DataFrame:
     """``set_key, __size, signature`` of every non-empty set, with the values of ``with_signature``.
 
-    ``with_parity`` adds the ``PARITY_WORDS`` that ``colliding_pairs`` compares.
+    ``with_parity`` adds the parity bits ``__parity`` that ``colliding_pairs`` compares.
 
-    The elements of a set are laid out as rows and hashed by grouped minimums.
+    Otherwise, for many hash functions, the elements of a set are laid out as rows and hashed by grouped minimums.
     Spark compiles those, so many hash functions cost a fraction of what they
     cost inside an array function. Minimums are taken before the shuffle: one
     row leaves a task for each set.
     """
+    if with_parity:
+        size = F.size(set_col)
+        bits = parity_sketch(element_hashes(set_col), parity_words(size)).alias("__parity")
+        return sets.where(size > 0).select("set_key", size.alias("__size"), bits, minhash_signature(F.col(set_col), coefficients).alias("signature"))
     elements = sets.select("set_key", F.size(set_col).alias("__size"), F.explode(set_col).alias("__index"))
     least = [F.expr(f"min(((__index + 1L) * {a}L + {b}L) % {MINHASH_PRIME}L) AS __hash_{n}") for n, (a, b) in enumerate(coefficients)]
-    parity = _parity_words(F.col("__index")) if with_parity else []
-    hashed = elements.groupBy("set_key", "__size").agg(*least, *parity)
-    return hashed.select("set_key", "__size", *(PARITY_WORDS if with_parity else ()), F.array(*[f"__hash_{n}" for n in range(len(least))]).alias("signature"))
+    hashed = elements.groupBy("set_key", "__size").agg(*least)
+    return hashed.select("set_key", "__size", F.array(*[f"__hash_{n}" for n in range(len(least))]).alias("signature"))
 
 
 # Slack on the size bound, so that rounding can never prune a pair.
@@ -81,7 +71,7 @@ def band_buckets(
     """``key, band, bucket``, and ``__size`` and parity bits if there are any: a row per band of every non-null signature."""
     return signed.where(F.col(signature_col).isNotNull()).select(
         key_col,
-        *[c for c in signed.columns if c in ("__size", *PARITY_WORDS)],
+        *[c for c in signed.columns if c in ("__size", "__parity")],
         F.posexplode(band_keys(F.col(signature_col), bands, rows_per_band)).alias("band", "bucket"),
     )
 
@@ -93,26 +83,19 @@ def colliding_pairs(buckets: DataFrame, key_col: str, min_similarity: float | No
     alone rule out that similarity (``min / max < s``) are dropped inside the
     join, before any set is fetched: Jaccard similarity never exceeds the
     ratio of the smaller to the larger set. Parity bits, if there are any, drop
-    nearly all other unlike pairs there: each bit that differs stands for an
-    element that only one of the sets has, and similar sets have few of those.
+    nearly all other unlike pairs too; see ``crowded_buckets``.
     """
     sized = min_similarity is not None and "__size" in buckets.columns
-    parity = [c for c in PARITY_WORDS if sized and c in buckets.columns]
-    members = ["key", *(["__size"] if sized else []), *parity]
-    rows = buckets.select(F.col(key_col).alias("key"), "band", "bucket", *members[1:])
-    condition = None
-    if sized:
-        bound = max(min_similarity - SIZE_BOUND_SLACK, 0.0)
-
-        def condition(a, b):
-            sizes_fit = F.least(a("__size"), b("__size")) >= F.lit(bound) * F.greatest(a("__size"), b("__size"))
-            if not parity:
-                return sizes_fit
-            differing = reduce(add, (F.bit_count(a(c).bitwiseXOR(b(c))) for c in parity))
-            most = F.lit((1.0 - bound) / (1.0 + bound)) * (a("__size") + b("__size")) + F.lit(SIZE_BOUND_SLACK)
-            return sizes_fit & (differing <= most)
-
-    pairs = salted_group_pairs(rows, ["band", "bucket"], members, "key", condition)
+    members = ["key", *(["__size"] if sized else [])]
+    rows = buckets.withColumnRenamed(key_col, "key")
+    bound = max((min_similarity or 0.0) - SIZE_BOUND_SLACK, 0.0)
+    if sized and "__parity" in buckets.columns:
+        return similar_in_buckets(rows, ["band", "bucket"], bound).distinct()
+
+    def sizes_fit(a, b):
+        return F.least(a("__size"), b("__size")) >= F.lit(bound) * F.greatest(a("__size"), b("__size"))
+
+    pairs = salted_group_pairs(rows, ["band", "bucket"], members, "key", sizes_fit if sized else None)
     return pairs.select("key_a", "key_b").distinct()
 
 

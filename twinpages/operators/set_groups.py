@@ -77,6 +77,14 @@ def with_slices(rows: DataFrame, hot: DataFrame | None, group_cols: list[str], m
     return sliced.withColumn("__slice", F.pmod(F.xxhash64(*member_cols), F.col("__slices")).cast("int"))
 
 
+def paired_slices(rows: DataFrame, hot: DataFrame | None, group_cols: list[str], member_cols: list[str]) -> DataFrame:
+    """``rows`` with their ``__slice``, once for every two slices ``__low, __high`` of their group that it belongs to."""
+    sliced = with_slices(rows, hot, group_cols, member_cols)
+    other = F.lit(0) if hot is None else F.explode(F.sequence(F.lit(0), F.col("__slices") - 1))
+    sliced = sliced.withColumn("__other", other)
+    return sliced.withColumns({"__low": F.least("__slice", "__other"), "__high": F.greatest("__slice", "__other")})
+
+
 def salted_group_pairs(
     rows: DataFrame,
     group_cols: list[str],
@@ -105,13 +113,8 @@ def sliced_pairs(
     ``condition(a_col, b_col)`` can add a filter evaluated inside the join.
     Output columns are ``{c}_a`` and ``{c}_b`` for ``member_cols``.
     """
-    sliced = with_slices(rows, hot, group_cols, member_cols)
-    if hot is not None:
-        sliced = sliced.withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
-    else:
-        sliced = sliced.withColumn("__other", F.lit(0))
+    sliced = paired_slices(rows, hot, group_cols, member_cols)
     keys = [*group_cols, "__low", "__high"]
-    sliced = sliced.withColumns({"__low": F.least("__slice", "__other"), "__high": F.greatest("__slice", "__other")})
     a = sliced.select(*keys, F.col("__slice").alias("__slice_a"), *[F.col(c).alias(f"{c}_a") for c in member_cols])
     b = sliced.select(*keys, F.col("__slice").alias("__slice_b"), *[F.col(c).alias(f"{c}_b") for c in member_cols])
     cond = F.col(f"{order_col}_a") < F.col(f"{order_col}_b")

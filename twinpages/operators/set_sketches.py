@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -34,7 +34,7 @@ LEAST_CLASS_RATIO = 1.2
 
 
 @F.pandas_udf(BinaryType())
-def _sketch(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def parity_sketch(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Parity bits of each row's element hashes in the given number of 64-bit words."""
     for hashes, words in parts:
         yield pd.Series([
@@ -43,6 +43,11 @@ def _sketch(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]
         ])
 
 
+def element_hashes(set_col: str) -> Column:
+    """Hashes of a set's elements from 0, as ``parity_sketch`` takes them."""
+    return F.transform(set_col, lambda e: F.xxhash64(e).bitwiseAND(F.lit((1 << 63) - 1)))
+
+
 def _block_pairs(similarity: float):
     """A function giving the pairs of a larger and a smaller set of a block whose sketches allow the similarity."""
     most = (1.0 - similarity) / (1.0 + similarity)
@@ -102,12 +107,12 @@ def sketch_candidates(sets: DataFrame, min_similarity: float, set_col: str, scop
     blocks = join_lookup(larger, smaller, [*scope_cols, "class_y"]).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(blocks, "set-blocks")
 
-    hashes = F.transform(set_col, lambda e: F.xxhash64(e).bitwiseAND(F.lit((1 << 63) - 1)))
+    hashes = element_hashes(set_col)
     in_slices = join_lookup(sized, counts.select(*scope_cols, "class", slices.alias("slices")), [*scope_cols, "class"])
     in_slices = in_slices.withColumn("slice", F.pmod(F.xxhash64("set_key"), F.col("slices")).cast("int"))
     sketched = in_slices.select(
         F.col("set_key.h1").alias("h1"), F.col("set_key.h2").alias("h2"), *scope_cols, "n", "class", "slice",
-        _sketch(hashes, words(F.col("class"))).alias("own"), _sketch(hashes, words(F.col("class") + 1)).alias("next"),
+        parity_sketch(hashes, words(F.col("class"))).alias("own"), parity_sketch(hashes, words(F.col("class") + 1)).alias("next"),
     )
     sketched = materialize(sketched, "set-sketches")
 
