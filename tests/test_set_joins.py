@@ -193,6 +193,12 @@ def test_sketches_lose_no_similar_pair(spark, monkeypatch, threshold, slice_byte
     assert {(r["page_id_a"], r["page_id_b"], r["jaccardDist"]) for r in got} == brute_force(sets, threshold)
 
 
+def test_blocks_of_sketches_are_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(set_sketches, "SLICE_BYTES", 2_000)
+    table = spark.createDataFrame([((i, i), s) for i, s in enumerate(word_like_sets(150))], "set_key struct<h1: bigint, h2: bigint>, features array<int>")
+    assert set_sketches.sketch_candidates(table, 0.7, "features").rdd.getNumPartitions() > 20
+
+
 def test_large_scopes_fetch_few_unlike_sets(spark, monkeypatch):
     """Sets that share many words, but are not similar, are told apart before they are fetched."""
     fetched = []

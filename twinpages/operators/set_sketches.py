@@ -29,6 +29,8 @@ from twinpages.session import materialize
 
 # Bytes of sketches in a slice; a task holds two slices at a time.
 SLICE_BYTES = 3 << 20
+# Blocks of a task, to even out large and small ones.
+TASK_BLOCKS = 2
 # Classes are at least this wide, so that high similarities don't make very many of them.
 LEAST_CLASS_RATIO = 1.2
 
@@ -106,6 +108,8 @@ def sketch_candidates(sets: DataFrame, min_similarity: float, set_col: str, scop
     smaller = parts.select(*scope_cols, F.col("class").alias("class_y"), F.col("slice").alias("slice_y"))
     blocks = join_lookup(larger, smaller, [*scope_cols, "class_y"]).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(blocks, "set-blocks")
+    # Comparing takes far longer than moving sketches: by bytes, few tasks would get all blocks.
+    tasks = 1 + blocks.count() // TASK_BLOCKS
 
     hashes = element_hashes(set_col)
     in_slices = join_lookup(sized, counts.select(*scope_cols, "class", slices.alias("slices")), [*scope_cols, "class"])
@@ -120,7 +124,7 @@ def sketch_candidates(sets: DataFrame, min_similarity: float, set_col: str, scop
         placed = blocks.select(*scope_cols, F.col(f"class_{name}").alias("class"), F.col(f"slice_{name}").alias("slice"), (F.col("class_x") == F.col("class_y")).alias("same"), "block")
         rows = join_lookup(sketched, placed, [*scope_cols, "class", "slice"])
         # Aliases tell the columns of the two sides apart, which come from one table.
-        return rows.select(*[F.col(c).alias(c) for c in ("block", "h1", "h2", "n")], sketch.alias("sketch")).groupBy("block")
+        return rows.select(*[F.col(c).alias(c) for c in ("block", "h1", "h2", "n")], sketch.alias("sketch")).repartition(tasks, "block").groupBy("block")
 
     smaller_rows = side("y", F.when(F.col("same"), F.col("own")).otherwise(F.col("next")))
     found = side("x", F.col("own")).cogroup(smaller_rows).applyInArrow(
