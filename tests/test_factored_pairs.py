@@ -49,3 +49,10 @@ def test_candidates_share_a_signature_value(spark):
             if x.page_id < y.page_id and shared:
                 want[x.page_id, y.page_id] = max(shared, want.get((x.page_id, y.page_id), 0))
     assert {(r.page_id_a, r.page_id_b): r.tables_matched for r in candidate_pairs(signatures(articles(spark))).collect()} == want
+
+
+def test_candidates_of_ids_with_one_signature_are_not_moved(spark):
+    signed = signatures(articles(spark).dropDuplicates(["page_id"]))
+    pairs = candidate_pairs(signed)
+    assert "Aggregate" not in pairs._jdf.queryExecution().toString()
+    assert pairs.count() == pairs.select("page_id_a", "page_id_b").distinct().count() > 100
