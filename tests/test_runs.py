@@ -5,9 +5,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from twinpages.plans import evaluation
 from twinpages.plans.evaluation import accuracy_evaluation, run_profile
 from twinpages.plans.near_duplicates import find_near_duplicates
-from twinpages.operators.articles import pages_to_articles
+from twinpages.operators.articles import pages_to_articles, sample_articles, sampling_pool
 from twinpages.session import checkpoint_root, materialize, temporary_tables
 from twinpages.sources.pair_files import read_pairs_parquet
 
@@ -33,6 +34,23 @@ def test_a_profile_run_leaves_only_the_pairs(spark, pages, tmp_folder):
     assert sorted(pairs.collect()) == sorted(find_near_duplicates(pages_to_articles(pages)).collect())
 
 
+def test_a_sampling_pool_gives_the_samples_of_all_articles(spark):
+    rows = [(i, "t", f"text {i}") for i in range(2_000) for _ in range(1 + 2 * (i % 50 == 0))]
+    articles = spark.createDataFrame(rows, "page_id bigint, title string, text string")
+    pool = sampling_pool(articles, 0.1).cache()
+    assert pool.count() < len(rows) / 4
+    for fraction in (0.02, 0.1):
+        want = sorted(sample_articles(articles, fraction).collect())
+        assert sorted(sample_articles(pool, fraction).collect()) == want != []
+
+
+def test_a_scaling_study_reads_the_pages_once(pages, monkeypatch):
+    read = []
+    monkeypatch.setattr(evaluation, "pages_to_articles", lambda p: read.append(p) or pages_to_articles(p))
+    study = evaluation.scaling_study(pages, (0.5, 1.0)).collect()
+    assert len(read) == 1 and [r.sample_fraction for r in study] == [0.5, 1.0] and study[1].n_docs == 12
+
+
 def test_tables_go_after_a_failure(spark, pages):
     before = scratch_folders(spark)
     with pytest.raises(ValueError, match="stop"), temporary_tables(spark):
