@@ -71,3 +71,27 @@ def test_minhash_fixed_values_and_empty(spark):
     rows = df.select(minhash_signature(F.col("f"), coeffs).alias("s")).collect()
     assert rows[0]["s"] == [728536670, 428433145]
     assert rows[1]["s"] is None
+
+
+def test_signatures_by_numpy_equal_those_by_array_functions(spark):
+    from twinpages.functions.minhash import coefficients_for, long_signature, minhash_signature
+
+    rows = [([i * 7 % 262_144, i, 262_143],) for i in range(50)] + [([],), (None,), (list(range(40_000)),)]
+    sets = spark.createDataFrame(rows, "features array<int>").coalesce(1)
+    coefficients = coefficients_for(12)
+    both = sets.select(long_signature(F.col("features"), coefficients).alias("a"), minhash_signature(F.col("features"), coefficients).alias("b"))
+    assert all(r.a == r.b for r in both.collect())
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_words_are_numbered_only_if_two_share_a_hash(spark, monkeypatch, shared):
+    from twinpages.plans import near_duplicates as nd
+
+    numbered = []
+    encode = nd.encode_sets
+    monkeypatch.setattr(nd, "encode_sets", lambda *a, **k: numbered.append(1) or encode(*a, **k))
+    if shared:
+        monkeypatch.setattr(nd, "word_hash", lambda word: F.length(word).cast("bigint"))
+    words = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c", "d"])], "page_id long, words array<string>")
+    assert [tuple(r) for r in nd.exact_word_pairs(words).collect()] == [(1, 2, 0.0)]
+    assert bool(numbered) == shared

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinpages.functions.hashing import DEFAULT_NUM_FEATURES
@@ -180,16 +180,28 @@ def word_sets(articles: DataFrame) -> DataFrame:
     return tokens.select("page_id", word_set(F.col("tokens")).alias("words")).dropDuplicates()
 
 
+def word_hash(word: Column) -> Column:
+    return F.xxhash64(word)
+
+
 def exact_word_pairs(
     words: DataFrame, threshold: float = DEFAULT_THRESHOLD, *, inclusive: bool = True, include_empty: bool = True
 ) -> DataFrame:
     """Exact pairs over unhashed word sets (``page_id, words`` rows).
 
-    Words are first replaced by dense vocabulary ids in ascending document
-    frequency, which is collision-free: the join and its verification run on
-    integer arrays, and each set's prefix is its leading ids.
+    The join and its verification run on integers. Words are replaced by their
+    64-bit hashes where they are read, if no two words of the corpus share one.
+    Else they get dense vocabulary ids in ascending document frequency, for
+    which every word of every article is moved. ``words`` is read several times,
+    so it should be read from storage.
     """
-    encoded = encode_sets(words, "words", "word_ids", ["page_id"], by_frequency=True)
+    vocabulary = words.select(F.explode("words").alias("word")).distinct()
+    shared = vocabulary.groupBy(word_hash(F.col("word")).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    distinct = shared.isEmpty()
+    if distinct:
+        encoded = words.select("page_id", F.array_sort(F.transform("words", word_hash)).alias("word_ids"))
+    else:
+        encoded = encode_sets(words, "words", "word_ids", ["page_id"], by_frequency=True)
     return exact_similarity_join(
         encoded,
         threshold,
@@ -197,7 +209,7 @@ def exact_word_pairs(
         id_col="page_id",
         set_col="word_ids",
         include_empty=include_empty,
-        ranked=True,
+        ranked=not distinct,
     )
 
 

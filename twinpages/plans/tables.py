@@ -148,7 +148,7 @@ def exact_hashed_join(spark, tables_dir):
 
 
 def exact_similarity_join(spark, tables_dir):
-    return nd.exact_word_pairs(nd.word_sets(_articles(spark, tables_dir)))
+    return nd.exact_word_pairs(materialize(nd.word_sets(_articles(spark, tables_dir)), "word-sets"))
 
 
 def duplicate_groups(spark, tables_dir):
